@@ -7,7 +7,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from matchtally.session import build_session  # noqa: E402
+
+def build_session(*args, **kwargs):
+    from matchtally.session import build_session as build
+
+    return build(*args, **kwargs)
 
 
 @pytest.fixture(scope="session")
