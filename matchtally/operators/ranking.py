@@ -33,10 +33,25 @@ def numbered(df: DataFrame, order: list[Column], name: str = "position") -> Data
     )
 
 
-def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group in the given order, with a 1-based rank."""
+def top_k(df: DataFrame, group: list[str], order: list[Column], k: int | None, name: str = "rank",
+          buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group in the given order, with a 1-based rank.
+
+    Two phases: the top ``k`` of each (group, hash bucket) first, then of each
+    group over those candidates, so a group with a large share of the rows is
+    ranked by ``buckets`` tasks and the final window sees at most
+    ``k * buckets`` rows per group. With ``k=None`` every row is ranked.
+    """
     w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+    if k is None:
+        return df.withColumn(name, F.row_number().over(w))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    w1 = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    candidates = (
+        df.withColumn("_bucket", salt).withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
+        .drop("_bucket", "_r")
+    )
+    return candidates.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
 
 
 def ranked_pairs(pairs: DataFrame) -> DataFrame:
