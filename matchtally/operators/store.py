@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchtally.schemas import PROCESSED
 
@@ -42,10 +43,14 @@ def write_table(df: DataFrame, path: str, partitions: list[str] = PARTITIONS, re
     )
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a partitioned table back with the given column order."""
-    df = spark.read.parquet(path)
-    return df.select(*columns)
+def read_table(spark: SparkSession, path: str, columns: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """Read a partitioned table back with the given column order.
+
+    With ``schema`` (data and partition columns) nothing is inferred, so a
+    table that holds no rows yet reads as empty.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).select(*columns)
 
 
 def null_safe_anti(existing: DataFrame, new_keys: DataFrame, key: list[str]) -> DataFrame:
@@ -79,12 +84,12 @@ def merge_into(
         new_rows = collapse_new_rows(new_rows, key, tiebreak)
     new_rows = with_day(new_rows)
     touched = new_rows.select(*partitions).distinct()
-    existing = read_table(spark, table_path, columns + ["day"])
+    existing = read_table(spark, table_path, columns + ["day"], new_rows.schema)
     affected = existing.join(touched, partitions, "left_semi")
     kept = null_safe_anti(affected, new_rows, key)
     merged = kept.unionByName(new_rows.select(*kept.columns))
     write_table(merged, stage_path, partitions, replace_all=True)
-    staged = spark.read.parquet(stage_path).select(*columns, "day")
+    staged = read_table(spark, stage_path, columns + ["day"], new_rows.schema)
     write_table(staged, table_path, partitions)
 
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchtally.config import DEFAULT, Settings
 from matchtally.operators import consensus, store
+from matchtally.schemas import PROCESSED
 from matchtally.session import prepare, run_folder
 from matchtally.sources.tables import read_origin, read_processed
 
@@ -84,7 +86,8 @@ def write_processed(df: DataFrame, store_path: str, replace_all: bool = True) ->
 
 
 def read_processed_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return store.read_table(spark, store_path, store.PROCESSED_COLUMNS)
+    schema = T.StructType(PROCESSED.fields + [T.StructField("day", T.DateType())])
+    return store.read_table(spark, store_path, store.PROCESSED_COLUMNS, schema)
 
 
 def run_settle_origin_backfill(spark: SparkSession, root: str, store_path: str | None = None,
