@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchtally.config import DEFAULT, Settings
+from matchtally.config import DEFAULT, WINNER_CLAIMS, Settings
 from matchtally.functions import report_json as J
 from matchtally.schemas import INGESTED
 
@@ -70,68 +70,120 @@ def parse_fields(decoded: DataFrame) -> DataFrame:
     )
 
 
+FIELDS = ("namespace", "match_id", "user_id", "winner", "datetime", "pokemon", "moves", "is_first_pick",
+          "banned_pokemons", "rate")
+
+
+def _typed(decoded: DataFrame) -> DataFrame:
+    """Each raw field's JSON type and string value, computed once per row."""
+    moves = _f("moves")
+    m1, m2 = F.variant_get(moves, "$.move1", "variant"), F.variant_get(moves, "$.move2", "variant")
+    return decoded.select(
+        "payload_id", "received_at", "body", "_v", "_is_object", "_dup_keys",
+        *[_f(k) for k in FIELDS],
+        *[J.json_type(_f(k)).alias(f"_t_{k}") for k in FIELDS],
+        J.json_type(m1).alias("_t_move1"), J.json_type(m2).alias("_t_move2"),
+        F.try_variant_get(m1, "$", "string").alias("_s_move1"),
+        F.try_variant_get(m2, "$", "string").alias("_s_move2"),
+        *[F.try_variant_get(_f(k), "$", "string").alias(f"_s_{k}") for k in FIELDS
+          if k not in ("moves", "banned_pokemons")],
+    )
+
+
+def _t(name: str) -> Column:
+    return F.col(f"_t_{name}")
+
+
+def _str(name: str) -> Column:
+    """The field as a string only when its JSON type is string."""
+    return F.when(_t(name) == "STRING", F.col(f"_s_{name}"))
+
+
+def _num(name: str) -> Column:
+    t = _t(name)
+    return F.when(t.isin(*J.NUMBER_TYPES) | t.startswith("DECIMAL"), F.try_variant_get(_f(name), "$", "double"))
+
+
 def validate(payloads: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Every payload row with its flattened report and the list of failed checks.
 
     ``errors`` is empty for a valid body. Columns: payload_id, received_at,
     body, errors, and the origin columns of ``INGESTED`` (NULL where invalid).
+    The work is split into projections (raw fields, their types, parsed
+    values, checks) so that each value is decoded once per row.
     """
-    d = decode(payloads)
-    ok_object = F.col("_v").isNotNull() & F.col("_is_object")
-    ns_raw, moves, bans, rate_raw = _f("namespace"), _f("moves"), _f("banned_pokemons"), _f("rate")
-    namespace = F.when(ns_raw.isNull(), F.lit(settings.default_namespace)).otherwise(J.as_string(ns_raw))
-    m1 = F.variant_get(moves, "$.move1", "variant")
-    m2 = F.variant_get(moves, "$.move2", "variant")
-    moves_absent = J.is_absent_or_null(moves)
-    moves_obj = F.coalesce(J.json_type(moves).startswith("OBJECT"), F.lit(False))
-    moves_ok = moves_absent | (moves_obj & J.is_string(m1) & J.is_string(m2))
-    ban_list = J.as_string_list(bans)
-    bans_ok = J.is_absent_or_null(bans) | ban_list.isNotNull()
-    rate = J.finite_number(rate_raw)
-    rate_ok = J.is_absent_or_null(rate_raw) | rate.isNotNull()
-    when_time = J.event_time(_f("datetime"))
-    fresh = when_time >= F.col("received_at") - F.expr(f"INTERVAL {int(settings.freshness_hours)} HOURS")
-    pick = J.lax_boolean(_f("is_first_pick"))
-
+    typed = _typed(decode(payloads))
+    absent = {k: _t(k).isNull() | (_t(k) == "VOID") for k in FIELDS}
+    pick_word = F.lower(_str("is_first_pick"))
+    pick_num = _num("is_first_pick")
+    pick = F.coalesce(
+        F.when(_t("is_first_pick") == "BOOLEAN", F.try_variant_get(_f("is_first_pick"), "$", "boolean")),
+        F.when(pick_word.isin(*J.TRUE_WORDS), F.lit(True)).when(pick_word.isin(*J.FALSE_WORDS), F.lit(False)),
+        F.when(pick_num == 1, F.lit(True)).when(pick_num == 0, F.lit(False)),
+    )
+    dt_text = _str("datetime")
+    iso = F.when(dt_text.rlike(J.ISO_WITH_OFFSET), dt_text.try_cast("timestamp"))
+    t_dt = _t("datetime")
+    secs = F.when(t_dt.isin(*J.NUMBER_TYPES) | t_dt.startswith("DECIMAL"),
+                  F.try_variant_get(_f("datetime"), "$", "decimal(38,6)"))
+    epoch = F.timestamp_micros((secs * F.lit(1000000)).try_cast("long"))
+    rate_n = F.coalesce(_num("rate"), _str("rate").try_cast("double"))
+    bans_t = _t("banned_pokemons")
+    bans_arr = F.try_variant_get(_f("banned_pokemons"), "$", "array<string>")
+    parsed = typed.select(
+        "payload_id", "received_at", "body", "_v", "_is_object", "_dup_keys",
+        F.when(absent["namespace"] & _t("namespace").isNull(), F.lit(settings.default_namespace))
+        .otherwise(_str("namespace")).alias("namespace"),
+        _t("namespace").alias("_t_namespace"),
+        _str("match_id").alias("match_id"), _str("user_id").alias("user_id"), _str("pokemon").alias("pokemon"),
+        F.when(_str("winner").isin(*WINNER_CLAIMS), _str("winner")).alias("winner"),
+        pick.alias("is_first_pick"),
+        F.coalesce(iso, epoch).alias("_time"),
+        absent["moves"].alias("_moves_absent"),
+        (F.coalesce(_t("moves").startswith("OBJECT"), F.lit(False)) & (F.coalesce(_t("move1"), F.lit("")) == "STRING")
+         & (F.coalesce(_t("move2"), F.lit("")) == "STRING")).alias("_moves_ok"),
+        F.when(_t("move1") == "STRING", F.col("_s_move1")).alias("_move1"),
+        F.when(_t("move2") == "STRING", F.col("_s_move2")).alias("_move2"),
+        absent["banned_pokemons"].alias("_bans_absent"),
+        F.when(F.coalesce(bans_t.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False))
+               & F.coalesce(F.size(bans_arr) == F.size(F.array_compact(bans_arr)), F.lit(False)), bans_arr)
+        .alias("_bans"),
+        absent["rate"].alias("_rate_absent"),
+        F.when(~F.isnan(rate_n) & (F.abs(rate_n) < F.lit(float("inf"))), rate_n).alias("_rate"),
+    )
+    c = F.col
+    fresh = c("_time") >= c("received_at") - F.expr(f"INTERVAL {int(settings.freshness_hours)} HOURS")
     checks = [
-        (~F.col("_is_object") & F.col("_v").isNotNull(), "body: not a JSON object"),
-        (F.col("_v").isNull() & ~F.col("_dup_keys"), "body: not valid JSON"),
-        (F.col("_dup_keys"), "body: duplicate keys"),
-        (J.as_string(_f("match_id")).isNull(), "match_id: required string"),
-        (J.as_string(_f("user_id")).isNull(), "user_id: required string"),
-        (J.as_string(_f("pokemon")).isNull(), "pokemon: required string"),
-        (J.winner_claim(_f("winner")).isNull(), "winner: must be first, second or invalid"),
-        (pick.isNull(), "is_first_pick: required boolean"),
-        (when_time.isNull(), "datetime: required ISO-8601 time with offset or epoch seconds"),
-        (when_time.isNotNull() & ~fresh, "datetime: older than 24 hours before arrival"),
-        (namespace.isNull(), "namespace: must be a string"),
-        (~moves_ok, "moves: must hold string move1 and move2"),
-        (~bans_ok, "banned_pokemons: must be a list of strings"),
-        (~rate_ok, "rate: must be a finite number"),
+        (c("match_id").isNull(), "match_id: required string"),
+        (c("user_id").isNull(), "user_id: required string"),
+        (c("pokemon").isNull(), "pokemon: required string"),
+        (c("winner").isNull(), "winner: must be first, second or invalid"),
+        (c("is_first_pick").isNull(), "is_first_pick: required boolean"),
+        (c("_time").isNull(), "datetime: required ISO-8601 time with offset or epoch seconds"),
+        (c("_time").isNotNull() & ~fresh, "datetime: older than 24 hours before arrival"),
+        (c("namespace").isNull(), "namespace: must be a string"),
+        (~(c("_moves_absent") | c("_moves_ok")), "moves: must hold string move1 and move2"),
+        (~(c("_bans_absent") | c("_bans").isNotNull()), "banned_pokemons: must be a list of strings"),
+        (~(c("_rate_absent") | c("_rate").isNotNull()), "rate: must be a finite number"),
     ]
-    parse_errors = F.array(*[F.when(c, F.lit(m)) for c, m in checks[:3]])
-    field_errors = F.array(*[F.when(F.coalesce(c, F.lit(True)), F.lit(m)) for c, m in checks[3:]])
+    parse_errors = F.array(
+        F.when(~c("_is_object") & c("_v").isNotNull(), F.lit("body: not a JSON object")),
+        F.when(c("_v").isNull() & ~c("_dup_keys"), F.lit("body: not valid JSON")),
+        F.when(c("_dup_keys"), F.lit("body: duplicate keys")),
+    )
+    field_errors = F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(msg)) for cond, msg in checks])
+    ok_object = c("_v").isNotNull() & c("_is_object")
     errors = F.array_compact(F.when(ok_object, field_errors).otherwise(parse_errors))
-
-    rate_value = F.when(rate != 0, rate.cast("long"))
-    bans_value = F.when(F.size(ban_list) > 0, ban_list)
-    out = d.select(
+    bans_value = F.when(F.size("_bans") > 0, c("_bans"))
+    return parsed.select(
         "payload_id", "received_at", "body", errors.alias("errors"),
-        namespace.alias("namespace"),
-        J.as_string(_f("user_id")).alias("user_id"),
-        J.as_string(_f("match_id")).alias("match_id"),
-        F.lit("user_result").alias("measure_name"),
-        J.truncate_to_millis(when_time).alias("time"),
-        J.winner_claim(_f("winner")).alias("winner"),
-        J.as_string(_f("pokemon")).alias("pokemon"),
-        pick.alias("is_first_pick"),
-        F.when(~moves_absent, J.as_string(m1)).alias("move1"),
-        F.when(~moves_absent, J.as_string(m2)).alias("move2"),
-        bans_value.alias("banned_pokemons"),
-        F.get(bans_value, 0).alias("banned_pokemon_0"),
-        rate_value.alias("rate"),
+        "namespace", "user_id", "match_id", F.lit("user_result").alias("measure_name"),
+        J.truncate_to_millis(c("_time")).alias("time"), "winner", "pokemon", "is_first_pick",
+        F.when(~c("_moves_absent"), c("_move1")).alias("move1"),
+        F.when(~c("_moves_absent"), c("_move2")).alias("move2"),
+        bans_value.alias("banned_pokemons"), F.get(bans_value, 0).alias("banned_pokemon_0"),
+        F.when(c("_rate") != 0, c("_rate").cast("long")).alias("rate"),
     )
-    return out
 
 
 def valid_rows(validated: DataFrame) -> DataFrame:

@@ -24,6 +24,13 @@ PROCESSED_KEY = ["namespace", "match_id", "measure_name", "time", "user_id", "ba
 AGGREGATE_KEY = ["namespace", "time", "measure_name", "pokemon", "pokemon2", "move1", "move2"]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def with_day(df: DataFrame, time_col: str = "time") -> DataFrame:
     return df.withColumn("day", F.to_date(F.col(time_col)))
 

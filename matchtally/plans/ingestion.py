@@ -75,14 +75,10 @@ def add_first_arrivals(spark: SparkSession, origin_path: str, rows: DataFrame, s
     """
     rows = store.with_day(rows.select(*INGESTED_COLUMNS))
     touched = rows.select("day").distinct()
-    try:
-        existing = spark.read.parquet(origin_path).select(*INGESTED_COLUMNS, "day")
-        existing = existing.join(touched, ["day"], "left_semi")
-        combined = existing.unionByName(rows)
-    except Exception as err:  # the store does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        combined = rows
+    combined = rows
+    if store.exists(spark, origin_path):
+        existing = spark.read.schema(rows.schema).parquet(origin_path).select(*INGESTED_COLUMNS, "day")
+        combined = existing.join(touched, ["day"], "left_semi").unionByName(rows)
     merged = store.with_day(ingest.first_arrivals(combined.drop("day")))
     store.write_table(merged, stage_path, ["day"], replace_all=True)
     store.write_table(spark.read.parquet(stage_path), origin_path, ["day"])
@@ -94,6 +90,22 @@ def write_quarantine(df: DataFrame, path: str, partition: str = "received_day")
     store.write_table(out, path, [partition])
 
 
+def stage_validated(spark: SparkSession, payloads: DataFrame, stage_path: str,
+                    settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Validate every body once and stage the result split by outcome.
+
+    Returns (valid rows in the ingested layout, quarantined rows). Parsing
+    the JSON is the expensive part of ingest, so it happens in a single pass;
+    both halves are then read back from the staged table by partition.
+    """
+    validated = ingest.validate(payloads, settings).withColumn("accepted", F.size("errors") == 0)
+    store.write_table(validated, stage_path, ["accepted"], replace_all=True)
+    staged = spark.read.schema(validated.schema).parquet(stage_path)
+    valid = staged.where(F.col("accepted")).select(*INGESTED_COLUMNS)
+    bad = staged.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS)
+    return valid, bad
+
+
 def run_ingest_reports(spark: SparkSession, root: str, origin_path: str | None = None,
                        quarantine_path: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Validate all payloads, store first arrivals by day, quarantine the rest.
@@ -103,10 +115,9 @@ def run_ingest_reports(spark: SparkSession, root: str, origin_path: str | None =
     prepare(spark)
     origin_path = origin_path or run_folder(spark, "origin")
     quarantine_path = quarantine_path or run_folder(spark, "quarantine")
-    validated = ingest.validate(_payloads(spark, root), settings)
-    valid = ingest.valid_rows(validated)
+    valid, invalid = stage_validated(spark, _payloads(spark, root), run_folder(spark, "ingest-stage"), settings)
     add_first_arrivals(spark, origin_path, valid, run_folder(spark, "origin-stage"))
-    bad = ingest.quarantine(validated).withColumn("reason", F.lit("invalid"))
+    bad = invalid.withColumn("reason", F.lit("invalid"))
     clashes = ingest.conflicts(valid).select(
         "payload_id", "received_at", F.lit(None).cast("string").alias("body"),
         F.array(F.concat(F.lit("record key already stored by payload "),

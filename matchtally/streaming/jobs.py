@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchtally.config import DEFAULT, Settings
 from matchtally.functions.columns import as_date, delay_ms, window_days
 from matchtally.operators import alerts, consensus, ingest, stats, store
-from matchtally.plans.ingestion import INGESTED_COLUMNS, QUARANTINE_COLUMNS, add_first_arrivals
+from matchtally.plans.ingestion import INGESTED_COLUMNS, QUARANTINE_COLUMNS, add_first_arrivals, stage_validated
 from matchtally.plans.settlement import merge_processed, read_processed_store, write_processed
 from matchtally.schemas import CHARACTER_COUNTERS, INGESTED, ORIGIN, PROCESSED
 from matchtally.session import prepare, run_folder
@@ -41,9 +41,9 @@ def run_stream_ingest(spark: SparkSession, root: str, work_root: str | None = No
     origin_path, quarantine_path = f"{work}/origin", f"{work}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        validated = ingest.validate(batch, settings)
-        add_first_arrivals(spark, origin_path, ingest.valid_rows(validated), f"{work}/stage/{batch_id}")
-        stage_batch(ingest.quarantine(validated), quarantine_path, batch_id)
+        valid, invalid = stage_validated(spark, batch, f"{work}/stage/{batch_id}/validated", settings)
+        add_first_arrivals(spark, origin_path, valid, f"{work}/stage/{batch_id}/origin")
+        stage_batch(invalid, quarantine_path, batch_id)
 
     stream = table_stream(spark, root, "report_payloads", max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{work}/checkpoint")

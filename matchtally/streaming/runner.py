@@ -62,6 +62,4 @@ def read_staged(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return store.exists(spark, path)

@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -21,7 +20,6 @@ def spark():
         app_name="matchtally-tests",
         **{
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="matchtally-test-"),
             "spark.driver.memory": "4g",
         },
     )
