@@ -175,28 +175,44 @@ def _upsert_by_match(spark: SparkSession, table: str, fresh: DataFrame, stage: s
 
 
 def run_stream_consensus(spark: SparkSession, root: str, work_root: str | None = None,
-                         max_files_per_trigger: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
+                         max_files_per_trigger: int | None = None, cadence_minutes: int = 30,
+                         settings: Settings = DEFAULT) -> DataFrame:
     """Re-settle matches over the sliding 30-minute window as reports arrive; merge into the processed table.
 
-    A batch's run time is the latest arrival it carries, so a replayed batch
-    settles exactly the same window. The window reads every report received
-    so far whose time lies after the run time minus the lookback.
+    Consensus runs are scheduled every ``cadence_minutes`` of arrival time.
+    Each batch stages its reports and performs the runs that fall between
+    the previous batch's latest arrival and its own, all in one job: a run
+    sees the reports that had arrived by then and whose time lies inside the
+    lookback, and a later run's rows replace earlier rows with equal keys, as
+    the scheduled queries do. Replaying a batch performs the same runs.
     """
     prepare(spark)
     work = _work(spark, work_root, "stream-consensus")
     received, processed = f"{work}/received", f"{work}/processed"
+    step = int(cadence_minutes) * 60 * 1_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stage_batch(batch, received, batch_id)
-        run_time = batch.agg(F.max("received_at").alias("t")).collect()[0]["t"]
-        if run_time is None:
+        staged = spark.read.parquet(received)
+        bounds = staged.agg(
+            F.max(F.when(F.col("batch") < batch_id, F.unix_micros("received_at"))).alias("prev"),
+            F.max(F.when(F.col("batch") == batch_id, F.unix_micros("received_at"))).alias("cur"),
+            F.min(F.when(F.col("batch") == batch_id, F.unix_micros("received_at"))).alias("lo"),
+        ).collect()[0]
+        if bounds["cur"] is None:
             return
-        window = consensus.consensus_window(read_staged(spark, received, ORIGIN_COLUMNS), run_time, settings)
-        facts = consensus.processed_facts(window, settings)
+        first = (bounds["prev"] // step + 1) * step if bounds["prev"] is not None else -(-bounds["lo"] // step) * step
+        last = bounds["cur"] // step * step
+        if first > last:
+            return
+        tagged = consensus.scheduled_windows(staged.select(*ORIGIN_COLUMNS), first, last, cadence_minutes, settings)
+        facts = consensus.processed_facts(tagged, settings, by=("run_time",))
+        rows = consensus.latest_run_facts(facts, store.PROCESSED_KEY, ["pokemon", "move1", "move2", "rate"])
+        rows = rows.select(*[f.name for f in PROCESSED.fields])
         if not exists(spark, processed):
-            write_processed(facts, processed)
+            write_processed(rows, processed)
         else:
-            merge_processed(spark, processed, facts)
+            merge_processed(spark, processed, rows)
 
     run_until_caught_up(table_stream(spark, root, "origin_reports", max_files_per_trigger), handle,
                         f"{work}/checkpoint")

@@ -95,3 +95,42 @@ def test_quorum_alerts_by_brute_force(spark, sf0001):
                 expected[key] = (hit[0][1], t, len(upto))
                 break
     assert streamed == expected
+
+
+def test_stream_consensus_independent_of_batching(spark, sf0001):
+    origin = read_origin(spark, sf0001)
+    whole, _ = split_table(origin, "origin_reports", "received_at", 1)
+    parts, _ = split_table(origin, "origin_reports", "received_at", 3)
+    one = jobs.run_stream_consensus(spark, whole)
+    three = jobs.run_stream_consensus(spark, parts, max_files_per_trigger=1)
+    assert one.count() > 0
+    assert spark_rows(one)[1] == spark_rows(three)[1]
+
+
+def test_scheduled_windows_follow_the_lookback(spark):
+    import datetime as dt
+
+    from matchtally.operators import consensus
+    from matchtally.schemas import ORIGIN
+
+    base = dt.datetime(2026, 3, 1, 12, 0)
+
+    def row(offset_min, late_min):
+        t = base + dt.timedelta(minutes=offset_min)
+        return ("default", "u", "m", "user_result", t, "first", "A", True, None, None, None, None, None, None,
+                t + dt.timedelta(minutes=late_min))
+    df = spark.createDataFrame([row(5, 1), row(0, 1), row(0, 45), row(0, -90)], ORIGIN)
+    step = 30 * 60 * 1_000_000
+    lo = int(dt.datetime(2026, 3, 1, 0, 0, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    tagged = consensus.scheduled_windows(df, lo, lo + 48 * step, 30).collect()
+    runs = sorted((r["time"], r["received_at"] - r["time"], r["run_time"]) for r in tagged)
+    # At 12:05, arrived a minute later: only the 12:30 run sees it.
+    on_time = [rt for t, d, rt in runs if d == dt.timedelta(minutes=1) and t.minute == 5]
+    assert on_time == [dt.datetime(2026, 3, 1, 12, 30)]
+    # Exactly 30 minutes before the next run: outside every window (strictly after the window start only).
+    assert [rt for t, d, rt in runs if d == dt.timedelta(minutes=1) and t.minute == 0] == []
+    # 45 minutes late: no run sees it.
+    assert [rt for _, d, rt in runs if d == dt.timedelta(minutes=45)] == []
+    # Arrived 90 minutes before its time: every run from arrival until 30 minutes after its time.
+    early = [rt for _, d, rt in runs if d == dt.timedelta(minutes=-90)]
+    assert early[0] == dt.datetime(2026, 3, 1, 10, 30) and early[-1] == dt.datetime(2026, 3, 1, 12, 0)
