@@ -126,3 +126,11 @@ def run_ingest_reports(spark: SparkSession, root: str, origin_path: str | None =
     )
     write_quarantine(bad.unionByName(clashes), quarantine_path)
     return spark.read.parquet(origin_path).select(*INGESTED_COLUMNS)
+
+
+def run_quarantine_summary(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Quarantined payloads per failed check and arrival day, to spot a client that starts sending bad bodies."""
+    bad = ingest.quarantine(ingest.validate(_payloads(spark, root), settings))
+    per_error = bad.select(F.to_date("received_at").alias("day"), F.explode("errors").alias("error"), "payload_id")
+    return per_error.groupBy("day", "error").agg(
+        F.count(F.lit(1)).alias("payloads"), F.count_distinct("payload_id").alias("distinct_ids"))
