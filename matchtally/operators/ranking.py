@@ -1,8 +1,7 @@
 """Orderings, positions and per-group top-k lists.
 
 Positions over a whole result use a global sort (range partitioning, no single
-task); per-group top-k uses a window whose groups are bounded by the number of
-distinct characters, not by the number of rows.
+task, see ``sequence.scan``); per-group top-k lists are two-phase.
 """
 
 from __future__ import annotations
@@ -10,27 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def numbered(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """1-based position of each row in a total order, computed without one task.
-
-    The rows are range-partitioned and sorted by Spark; each partition's
-    offset is the running total of the sizes of the partitions before it.
-    """
-    sorted_df = df.orderBy(*order)
-    with_pid = sorted_df.withColumn("_pid", F.spark_partition_id())
-    local = with_pid.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
-    )
-    sizes = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long")).drop(
-        "_pid", "_local", "_off"
-    )
+from matchtally.operators.sequence import scan
 
 
 def top_k(df: DataFrame, group: list[str], order: list[Column], k: int | None, name: str = "rank",
@@ -58,7 +37,7 @@ def ranked_pairs(pairs: DataFrame) -> DataFrame:
     """Pair counters numbered by namespace, character, ally+enemy matches descending, partner."""
     encounters = F.col("ally_match_total") + F.col("enemy_match_total")
     order = [F.col("namespace").asc(), F.col("pokemon").asc(), encounters.desc(), F.col("pokemon2").asc()]
-    out = numbered(pairs, order)
+    out = scan(pairs, order, carry=[], position="position")
     return out.select(
         "position", "namespace", "pokemon", "pokemon2", "time", "measure_name",
         "ally_win_total", "ally_match_total", "enemy_win_total", "enemy_match_total",

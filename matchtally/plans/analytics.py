@@ -298,25 +298,33 @@ def run_approx_heavy_characters(spark: SparkSession, root: str, share: float = 0
     return out.select("namespace", "day", "pokemon", F.col("c").cast("double").alias("count_estimate"))
 
 
-def run_sampled_report_audit(spark: SparkSession, root: str, seed: int = 20260301, rate: float = 0.01) -> DataFrame:
+def run_sampled_report_audit(spark: SparkSession, root: str, seed: int = 20260301, rate: float = 0.01,
+                             chunk: int = 1024) -> DataFrame:
     """A repeatable sample of about one percent of the origin rows.
 
     Each row is kept when a hash of the seed, its content and its copy number
     falls under the rate, so identical copies are drawn independently and the
     same seed always gives the same sample, whatever the partitioning.
+    Identical rows are first counted (map-side), then their copies are drawn
+    in chunks of ``chunk``, so no row ever holds more than one chunk of draws.
     """
     origin = _origin(spark, root)
     cols = origin.columns
     copies = origin.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    copies = copies.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+    chunks = copies.withColumn(
+        "_c", F.explode(F.sequence(F.lit(0), ((F.col("_n") - 1) / chunk).cast("int"))))
     scale = 1_000_000
     threshold = int(rate * scale)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    first = F.col("_c") * chunk + 1
+    size = F.least(F.lit(chunk), F.col("_n") - F.col("_c") * chunk).cast("int")
     kept = F.aggregate(
-        F.sequence(F.lit(1), F.col("_n").cast("int")), F.lit(0),
-        lambda acc, i: acc + F.when(F.pmod(F.xxhash64(h, i), F.lit(scale)) < threshold, 1).otherwise(0),
+        F.sequence(F.lit(0), size - 1), F.lit(0),
+        lambda acc, i: acc + F.when(F.pmod(F.xxhash64(F.col("_h"), first + i), F.lit(scale)) < threshold, 1)
+        .otherwise(0),
     )
-    out = copies.withColumn("_k", kept).where(F.col("_k") > 0)
-    return out.select(F.explode(F.array_repeat(F.struct(*cols), F.col("_k"))).alias("r")).select("r.*")
+    drawn = chunks.withColumn("_k", kept).where(F.col("_k") > 0)
+    return drawn.select(F.explode(F.array_repeat(F.struct(*cols), F.col("_k"))).alias("r")).select("r.*")
 
 
 def run_spelling_variants(spark: SparkSession, root: str) -> DataFrame:

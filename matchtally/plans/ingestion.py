@@ -16,14 +16,14 @@ from matchtally.functions import report_json as J
 from matchtally.operators import ingest, store
 from matchtally.schemas import INGESTED
 from matchtally.session import prepare, run_folder
-from matchtally.sources.tables import read_payloads
+from matchtally.sources.tables import read_payloads, spread
 
 INGESTED_COLUMNS = [f.name for f in INGESTED.fields]
 QUARANTINE_COLUMNS = ["payload_id", "received_at", "body", "errors"]
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
-    return read_payloads(prepare(spark), root)
+    return spread(read_payloads(prepare(spark), root))
 
 
 def run_parse_report_payloads(spark: SparkSession, root: str) -> DataFrame:

@@ -81,8 +81,9 @@ def merge_processed(spark: SparkSession, store_path: str, new_rows: DataFrame) -
     )
 
 
-def write_processed(df: DataFrame, store_path: str, replace_all: bool = True) -> None:
-    store.write_table(store.with_day(df.select(*store.PROCESSED_COLUMNS)), store_path, replace_all=replace_all)
+def write_processed(df: DataFrame, store_path: str) -> None:
+    """Write processed facts partitioned by measure_name and day, replacing the partitions written."""
+    store.write_table(store.with_day(df.select(*store.PROCESSED_COLUMNS)), store_path)
 
 
 def read_processed_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -94,12 +95,13 @@ def run_settle_origin_backfill(spark: SparkSession, root: str, store_path: str |
                                settings: Settings = DEFAULT) -> DataFrame:
     """Rebuild the whole processed table from the origin table, lookback off.
 
-    The table is written partitioned by measure_name and day (replacing any
-    previous build) and the returned rows are read back from it.
+    The table is written partitioned by measure_name and day (each written
+    partition replaced, so a rerun replaces instead of appending) and the
+    returned rows are read back from it.
     """
     store_path = store_path or run_folder(spark, "processed")
     facts = consensus.processed_facts(_window(spark, root, None, settings), settings)
-    write_processed(facts, store_path, replace_all=True)
+    write_processed(facts, store_path)
     return read_processed_store(spark, store_path)
 
 

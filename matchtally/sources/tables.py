@@ -25,6 +25,19 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "report_payloads")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives as fewer splits than the cluster has cores.
+
+    JSON validation is CPU-bound per row; a small table stored as one row
+    group would otherwise be checked by a single task. Large tables arrive in
+    many splits and are left as they are (planning only, no extra job).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_origin(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "origin_reports")
 

@@ -19,6 +19,7 @@ from matchtally.plans.ingestion import INGESTED_COLUMNS, QUARANTINE_COLUMNS, add
 from matchtally.plans.settlement import merge_processed, read_processed_store, write_processed
 from matchtally.schemas import CHARACTER_COUNTERS, INGESTED, ORIGIN, PROCESSED
 from matchtally.session import prepare, run_folder
+from matchtally.sources.tables import spread
 from matchtally.streaming.runner import exists, read_staged, run_until_caught_up, stage_batch, table_stream
 
 FRESHNESS_ERROR = "datetime: older than 24 hours before arrival"
@@ -41,7 +42,7 @@ def run_stream_ingest(spark: SparkSession, root: str, work_root: str | None = No
     origin_path, quarantine_path = f"{work}/origin", f"{work}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid, invalid = stage_validated(spark, batch, f"{work}/stage/{batch_id}/validated", settings)
+        valid, invalid = stage_validated(spark, spread(batch), f"{work}/stage/{batch_id}/validated", settings)
         add_first_arrivals(spark, origin_path, valid, f"{work}/stage/{batch_id}/origin")
         stage_batch(invalid, quarantine_path, batch_id)
 
@@ -78,7 +79,7 @@ def run_stream_late_reports(spark: SparkSession, root: str, work_root: str | Non
     work = _work(spark, work_root, "stream-late")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stage_batch(late_status(ingest.validate(batch, settings), settings), f"{work}/out", batch_id)
+        stage_batch(late_status(ingest.validate(spread(batch), settings), settings), f"{work}/out", batch_id)
 
     run_until_caught_up(table_stream(spark, root, "report_payloads", max_files_per_trigger), handle,
                         f"{work}/checkpoint")
@@ -161,17 +162,26 @@ def run_stream_quorum_alerts(spark: SparkSession, root: str, work_root: str | No
     return spark.read.parquet(table).select("namespace", "match_id", "claim", "quorum_at", "reports_at_quorum")
 
 
+ALERT_BUCKETS = 64
+
+
 def _upsert_by_match(spark: SparkSession, table: str, fresh: DataFrame, stage: str) -> None:
-    """Replace the rows of ``table`` for the matches in ``fresh`` (table partitioned by quorum day)."""
-    fresh = fresh.withColumn("day", F.to_date("quorum_at"))
+    """Replace the rows of ``table`` for the matches in ``fresh``.
+
+    The table is partitioned by a hash bucket of the match key, so a match
+    always lives in the same partition; only the buckets of the fresh alerts
+    are rewritten.
+    """
+    bucket = F.pmod(F.xxhash64("namespace", "match_id"), F.lit(ALERT_BUCKETS)).alias("bucket")
+    fresh = fresh.select("*", bucket)
     if exists(spark, table):
-        old = spark.read.parquet(table)
+        old = spark.read.parquet(table).join(fresh.select("bucket").distinct(), "bucket", "left_semi")
         kept = old.join(fresh.select("namespace", "match_id"), ["namespace", "match_id"], "left_anti")
         merged = kept.unionByName(fresh.select(*kept.columns))
     else:
         merged = fresh
-    store.write_table(merged, stage, ["day"], replace_all=True)
-    store.write_table(spark.read.parquet(stage), table, ["day"], replace_all=True)
+    store.write_table(merged, stage, ["bucket"], replace_all=True)
+    store.write_table(spark.read.parquet(stage), table, ["bucket"])
 
 
 def run_stream_consensus(spark: SparkSession, root: str, work_root: str | None = None,
