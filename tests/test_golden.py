@@ -103,3 +103,21 @@ def test_pair_counters(processed):
 def test_midnight_row_counts_in_both_days(processed):
     both = stats.character_stats(processed, dt.date(2024, 1, 2)).where(F.col("pokemon") == "A").collect()
     assert both[0]["match_total"] == 1 and both[0]["first_picked"] == 1
+
+
+def test_merge_is_idempotent_and_replaces_equal_keys(spark, origin, processed):
+    import tempfile
+
+    from matchtally.plans.settlement import merge_processed, read_processed_store, write_processed
+
+    path = tempfile.mkdtemp(prefix="merge-test-") + "/processed"
+    write_processed(processed, path)
+    before = read_processed_store(spark, path).count()
+    later = consensus.processed_facts(consensus.consensus_window(origin, "2024-01-02 00:10:00"))
+    merge_processed(spark, path, later)
+    once = sorted(map(tuple, read_processed_store(spark, path).collect()), key=str)
+    merge_processed(spark, path, later)
+    twice = sorted(map(tuple, read_processed_store(spark, path).collect()), key=str)
+    assert once == twice
+    # The later run only sees g2, whose keys equal the stored ones: nothing is added.
+    assert len(once) == before
