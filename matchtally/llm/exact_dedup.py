@@ -97,7 +97,7 @@ def _send(owners: int):
     return send
 
 
-def _answer(lists: pd.DataFrame) -> pd.DataFrame:
+def mark_shared(lists: pd.DataFrame) -> pd.DataFrame:
     """For each list an owner got, a bitmap of the fingerprints that occur more than once."""
     values = [golomb_decode(*x) for x in zip(lists.n, lists.width, lists.unary, lists.rest)]
     every, count = np.unique(np.concatenate(values), return_counts=True)
@@ -132,7 +132,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     owners = owners or int(spark.conf.get("spark.sql.shuffle.partitions"))
     lists = staged(rows.mapInArrow(_send(owners), LISTS), "fingerprints")
     answers = (lists.select("run", "owner", "n", "width", "unary", "rest", "local")
-               .groupBy("owner").applyInPandas(_answer, "run long, owner int, marks binary"))
+               .groupBy("owner").applyInPandas(mark_shared, "run long, owner int, marks binary"))
     judged = staged(lists.select("run", "owner", "n", "ids", "slots", "shas", "chars").join(answers, ["run", "owner"])
                     .mapInArrow(_apply_marks, "doc_id long, text_sha256 string, suspect boolean"), "copy-suspects")
     suspects = judged.where("suspect").select(F.col("doc_id").alias("suspect_id"))
