@@ -20,12 +20,21 @@ FALSE_WORDS = ("false", "0", "no", "off", "f", "n")
 # ISO-8601 date-time that carries an explicit UTC offset (Z or +hh:mm / -hh:mm).
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
 
+# A number written as text; type suffixes such as 1500f do not count.
+NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def variant(body: Column) -> Column:
-    """The parsed body; NULL for invalid JSON or an object with duplicate keys."""
-    return F.try_parse_json(body)
+    """The parsed body; NULL unless it is one JSON value without duplicate keys.
+
+    The parser stops after the first value, so the body is also parsed inside a
+    list and inside an object: no trailing text is valid in both.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(body))
 
 
 def top_keys(body: Column) -> Column:
@@ -34,7 +43,7 @@ def top_keys(body: Column) -> Column:
 
 
 def is_object(body: Column) -> Column:
-    return top_keys(body).isNotNull()
+    return top_keys(body).isNotNull() & (variant(body).isNotNull() | has_duplicate_keys(body))
 
 
 def has_duplicate_keys(body: Column) -> Column:
@@ -52,13 +61,6 @@ def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_present(value: Column) -> Column:
-    """Key present with a non-null value."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def is_absent_or_null(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
 
 
 def is_string(value: Column) -> Column:
@@ -96,28 +98,7 @@ def as_string_list(value: Column) -> Column:
     return F.when(is_list & no_nulls, arr)
 
 
-def lax_boolean(value: Column) -> Column:
-    """A JSON boolean, a boolean word in a string, or the number 1 or 0; NULL otherwise."""
-    s = F.lower(as_string(value))
-    word = F.when(s.isin(*TRUE_WORDS), F.lit(True)).when(s.isin(*FALSE_WORDS), F.lit(False))
-    n = as_double(value)
-    num = F.when(n == 1, F.lit(True)).when(n == 0, F.lit(False))
-    return F.coalesce(as_boolean(value), word, num)
-
 
-def event_time(value: Column) -> Column:
-    """ISO-8601 text with an offset, or a JSON number of epoch seconds, as a timestamp."""
-    text = as_string(value)
-    iso = F.when(text.rlike(ISO_WITH_OFFSET), text.try_cast("timestamp"))
-    secs = F.when(is_number(value), F.try_variant_get(value, "$", "decimal(38,6)"))
-    epoch = F.timestamp_micros((secs * F.lit(1000000)).try_cast("long"))
-    return F.coalesce(iso, epoch)
-
-
-def finite_number(value: Column) -> Column:
-    """A JSON number or numeric string as a double; NULL if not numeric or not finite."""
-    n = F.coalesce(as_double(value), as_string(value).try_cast("double"))
-    return F.when(~F.isnan(n) & (F.abs(n) < F.lit(float("inf"))), n)
 
 
 def truncate_to_millis(ts: Column) -> Column:
@@ -129,8 +110,3 @@ def unknown_keys(body: Column) -> Column:
     keys = F.array_distinct(top_keys(body))
     known = F.array(*[F.lit(k) for k in REPORT_KEYS])
     return F.array_except(keys, known)
-
-
-def winner_claim(value: Column) -> Column:
-    s = as_string(value)
-    return F.when(s.isin(*WINNER_CLAIMS), s)

@@ -126,8 +126,8 @@ def validate(payloads: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     t_dt = _t("datetime")
     secs = F.when(t_dt.isin(*J.NUMBER_TYPES) | t_dt.startswith("DECIMAL"),
                   F.try_variant_get(_f("datetime"), "$", "decimal(38,6)"))
-    epoch = F.timestamp_micros((secs * F.lit(1000000)).try_cast("long"))
-    rate_n = F.coalesce(_num("rate"), _str("rate").try_cast("double"))
+    epoch = F.timestamp_micros(F.try_multiply(secs, F.lit(1000000)).try_cast("long"))
+    rate_n = F.coalesce(_num("rate"), F.when(_str("rate").rlike(J.NUMERIC_TEXT), _str("rate").try_cast("double")))
     bans_t = _t("banned_pokemons")
     bans_arr = F.try_variant_get(_f("banned_pokemons"), "$", "array<string>")
     parsed = typed.select(
@@ -149,7 +149,7 @@ def validate(payloads: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
                & F.coalesce(F.size(bans_arr) == F.size(F.array_compact(bans_arr)), F.lit(False)), bans_arr)
         .alias("_bans"),
         absent["rate"].alias("_rate_absent"),
-        F.when(~F.isnan(rate_n) & (F.abs(rate_n) < F.lit(float("inf"))), rate_n).alias("_rate"),
+        F.when(~F.isnan(rate_n) & (F.abs(rate_n) < F.lit(2.0 ** 63)), rate_n).alias("_rate"),
     )
     c = F.col
     fresh = c("_time") >= c("received_at") - F.expr(f"INTERVAL {int(settings.freshness_hours)} HOURS")
@@ -164,7 +164,7 @@ def validate(payloads: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         (c("namespace").isNull(), "namespace: must be a string"),
         (~(c("_moves_absent") | c("_moves_ok")), "moves: must hold string move1 and move2"),
         (~(c("_bans_absent") | c("_bans").isNotNull()), "banned_pokemons: must be a list of strings"),
-        (~(c("_rate_absent") | c("_rate").isNotNull()), "rate: must be a finite number"),
+        (~(c("_rate_absent") | c("_rate").isNotNull()), "rate: must be a finite number that fits 64 bits"),
     ]
     parse_errors = F.array(
         F.when(~c("_is_object") & c("_v").isNotNull(), F.lit("body: not a JSON object")),

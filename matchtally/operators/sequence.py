@@ -19,11 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchtally.session import checkpoint_root
+
 PID, IDX = "_pid", "_idx"
 
 
 def _sorted(df: DataFrame, order: list[Column]) -> DataFrame:
-    sorted_df = df.orderBy(*order).withColumn(PID, F.spark_partition_id())
+    # Several branches read the sorted rows and meet on the partition number, so the
+    # rows are written once with it; sorting anew could place them differently.
+    checkpoint_root(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn(PID, F.spark_partition_id()).checkpoint()
     w = Window.partitionBy(PID).orderBy(*order)
     return sorted_df.withColumn(IDX, F.row_number().over(w))
 

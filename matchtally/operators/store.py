@@ -100,4 +100,14 @@ def merge_into(
     write_table(staged, table_path, partitions)
 
 
+def upsert(spark: SparkSession, table_path: str, new_rows: DataFrame, stage_path: str, key: list[str],
+           columns: list[str], tiebreak: list[str] | None = None) -> None:
+    """``merge_into`` that also starts the table when ``table_path`` does not exist yet."""
+    if exists(spark, table_path):
+        merge_into(spark, table_path, new_rows, stage_path, key, columns, tiebreak)
+    else:
+        rows = new_rows.select(*columns)
+        write_table(with_day(collapse_new_rows(rows, key, tiebreak) if tiebreak else rows), table_path, replace_all=True)
+
+
 PROCESSED_COLUMNS = [f.name for f in PROCESSED.fields]

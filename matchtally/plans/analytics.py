@@ -373,7 +373,7 @@ def run_aggregate_law_violations(spark: SparkSession, root: str) -> DataFrame:
     for x in ["first_picked", "second_picked", "first_banned", "second_banned", "banned"]:
         exceeds_total = exceeds_total | gt(x, "match_total")
     banned_range = F.coalesce(
-        (c("banned") < F.greatest("first_banned", "second_banned"))
+        (c("banned") < F.when(c("first_banned").isNotNull() & c("second_banned").isNotNull(), F.greatest("first_banned", "second_banned")))
         | (c("banned") > c("first_banned") + c("second_banned")), F.lit(False))
     laws = F.array_compact(F.array(
         F.when(negative, F.lit("negative")), F.when(win_exceeds, F.lit("win_exceeds_count")),

@@ -9,35 +9,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchtally.operators import stats
+from matchtally.operators import stats, store
 from matchtally.plans.params import latest_match_day, match_day_range
-from matchtally.session import prepare
+from matchtally.schemas import AGGREGATE
+from matchtally.session import prepare, run_folder
 from matchtally.sources.tables import read_processed
 
+AGGREGATE_KEY = ["namespace", "time", "measure_name", "pokemon", "pokemon2", "move1", "move2"]
+
 
 def _processed(spark: SparkSession, root: str) -> DataFrame:
     return read_processed(prepare(spark), root)
 
 
-def run_character_stats(spark: SparkSession, root: str, day=None) -> DataFrame:
+def _stored(spark: SparkSession, rows: DataFrame, store_path: str | None) -> DataFrame:
+    """Merge one day's statistics into the aggregate table (default: a new one), replacing equal keys."""
+    columns = [f.name for f in AGGREGATE.fields]
+    full = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in AGGREGATE.fields])
+    store.upsert(spark, store_path or run_folder(spark, "aggregates"), full, run_folder(spark, "aggregate-stage"), AGGREGATE_KEY, columns)
+    return rows
+
+
+def run_character_stats(spark: SparkSession, root: str, day=None, store_path: str | None = None) -> DataFrame:
     """Ten daily pick, win and ban counters per character and namespace."""
     processed = _processed(spark, root)
     day = day or latest_match_day(processed)
-    return stats.character_stats(processed, day)
+    return _stored(spark, stats.character_stats(processed, day), store_path)
 
 
-def run_move_stats(spark: SparkSession, root: str, day=None) -> DataFrame:
+def run_move_stats(spark: SparkSession, root: str, day=None, store_path: str | None = None) -> DataFrame:
     """Daily pick and win counters per character and move pair."""
     processed = _processed(spark, root)
     day = day or latest_match_day(processed)
-    return stats.move_stats(processed, day)
+    return _stored(spark, stats.move_stats(processed, day), store_path)
 
 
-def run_pair_stats(spark: SparkSession, root: str, day=None) -> DataFrame:
+def run_pair_stats(spark: SparkSession, root: str, day=None, store_path: str | None = None) -> DataFrame:
     """Daily ally and enemy counters per ordered character pair."""
     processed = _processed(spark, root)
     day = day or latest_match_day(processed)
-    return stats.pair_stats(processed, day)
+    return _stored(spark, stats.pair_stats(processed, day), store_path)
 
 
 def run_pair_stats_ranked(spark: SparkSession, root: str, day=None) -> DataFrame:

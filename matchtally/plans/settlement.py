@@ -24,31 +24,29 @@ def _window(spark: SparkSession, root: str, run_time, settings: Settings) -> Dat
 
 def run_match_results(spark: SparkSession, root: str, run_time=None, settings: Settings = DEFAULT,
                       store_path: str | None = None) -> DataFrame:
-    """One verdict per settled match; merged into ``store_path`` when given."""
+    """One verdict per settled match, merged into the processed table at ``store_path`` (default: a new one)."""
     out = consensus.match_results(_window(spark, root, run_time, settings), settings)
-    return _maybe_merge(spark, out, store_path)
+    return _merged(spark, out, store_path)
 
 
 def run_user_results(spark: SparkSession, root: str, run_time=None, settings: Settings = DEFAULT,
                      store_path: str | None = None) -> DataFrame:
     """Every report of a settled match labelled win or lose for its reporter."""
     out = consensus.user_results(_window(spark, root, run_time, settings), settings)
-    return _maybe_merge(spark, out, store_path)
+    return _merged(spark, out, store_path)
 
 
 def run_ban_results(spark: SparkSession, root: str, run_time=None, settings: Settings = DEFAULT,
                     store_path: str | None = None) -> DataFrame:
     """Distinct first bans of each side for every settled match."""
     out = consensus.ban_results(_window(spark, root, run_time, settings), settings)
-    return _maybe_merge(spark, out, store_path)
+    return _merged(spark, out, store_path)
 
 
-def _maybe_merge(spark: SparkSession, rows: DataFrame, store_path: str | None) -> DataFrame:
-    if store_path is None:
-        return rows
-    columns = rows.columns
-    merge_processed(spark, store_path, consensus.to_processed_layout(rows))
-    return rows.select(*columns)
+def _merged(spark: SparkSession, rows: DataFrame, store_path: str | None) -> DataFrame:
+    """Merge one kind of facts into the processed table, and return them."""
+    merge_processed(spark, store_path or run_folder(spark, "processed"), consensus.to_processed_layout(rows))
+    return rows
 
 
 def run_vote_tally(spark: SparkSession, root: str, run_time=None, settings: Settings = DEFAULT) -> DataFrame:
@@ -70,7 +68,7 @@ def run_first_report_times(spark: SparkSession, root: str, run_time=None, settin
 
 def merge_processed(spark: SparkSession, store_path: str, new_rows: DataFrame) -> None:
     """Upsert processed facts into the processed table at ``store_path``."""
-    store.merge_into(
+    store.upsert(
         spark,
         store_path,
         new_rows,
@@ -81,9 +79,9 @@ def merge_processed(spark: SparkSession, store_path: str, new_rows: DataFrame) -
     )
 
 
-def write_processed(df: DataFrame, store_path: str) -> None:
-    """Write processed facts partitioned by measure_name and day, replacing the partitions written."""
-    store.write_table(store.with_day(df.select(*store.PROCESSED_COLUMNS)), store_path)
+def write_processed(df: DataFrame, store_path: str, replace_all: bool = False) -> None:
+    """Write processed facts partitioned by measure_name and day, replacing the partitions written, or all."""
+    store.write_table(store.with_day(df.select(*store.PROCESSED_COLUMNS)), store_path, replace_all=replace_all)
 
 
 def read_processed_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -95,13 +93,13 @@ def run_settle_origin_backfill(spark: SparkSession, root: str, store_path: str |
                                settings: Settings = DEFAULT) -> DataFrame:
     """Rebuild the whole processed table from the origin table, lookback off.
 
-    The table is written partitioned by measure_name and day (each written
-    partition replaced, so a rerun replaces instead of appending) and the
+    The table is written partitioned by measure_name and day, and what it held
+    before goes, days without new facts included, and the
     returned rows are read back from it.
     """
     store_path = store_path or run_folder(spark, "processed")
     facts = consensus.processed_facts(_window(spark, root, None, settings), settings)
-    write_processed(facts, store_path)
+    write_processed(facts, store_path, replace_all=True)
     return read_processed_store(spark, store_path)
 
 

@@ -1,18 +1,15 @@
--- Verdicts: claims with at least 5 rows compete; most rows wins, ties first, second, invalid.
-WITH w AS (SELECT * FROM origin_reports WHERE namespace IN ('default', 'default_free')),
-claims AS (SELECT namespace, match_id, winner, count(*) AS cnt FROM w GROUP BY ALL),
-ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY namespace, match_id ORDER BY cnt DESC,
-        CASE winner WHEN 'first' THEN 3 WHEN 'second' THEN 2 WHEN 'invalid' THEN 1 ELSE 0 END DESC, winner DESC) AS rn
-    FROM claims WHERE cnt >= 5
-), verdict AS (SELECT namespace, match_id, winner FROM ranked WHERE rn = 1 AND winner <> 'invalid'),
-first_time AS (SELECT namespace, match_id, min(time) AS time FROM w GROUP BY ALL),
-bans AS (
-    SELECT DISTINCT namespace, match_id, CASE WHEN is_first_pick THEN 'first' ELSE 'second' END AS pick_order,
-        banned_pokemon_0 AS banned_pokemon
-    FROM w WHERE banned_pokemon_0 != 'empty'
+-- First bans of every settled match. One grouping per match gathers its reports' claims and bans;
+-- the claim held most often by at least 5 reports wins, ties going to first, second, then invalid.
+WITH votes AS (
+    SELECT namespace, match_id, min(time) AS time,
+        [count(*) FILTER (winner = 'first'), count(*) FILTER (winner = 'second'), count(*) FILTER (winner = 'invalid')] AS held,
+        list(DISTINCT {side: if(is_first_pick, 'first', 'second'), name: banned_pokemon_0}) FILTER (banned_pokemon_0 != 'empty') AS bans
+    FROM origin_reports WHERE namespace IN ('default', 'default_free')
+    GROUP BY namespace, match_id
+), settled AS (
+    SELECT *, unnest(coalesce(bans, [NULL])) AS ban FROM votes
+    WHERE list_max(held) >= 5 AND list_position(held, list_max(held)) < 3
 )
-SELECT v.namespace, v.match_id, b.pick_order || b.banned_pokemon AS ban_key, f.time, 'ban_result' AS measure_name,
-    b.pick_order, b.banned_pokemon
-FROM verdict v JOIN first_time f USING (namespace, match_id)
-LEFT JOIN bans b ON v.namespace = b.namespace AND v.match_id = b.match_id
+SELECT namespace, match_id, ban.side || ban.name AS ban_key, time, 'ban_result' AS measure_name,
+    ban.side AS pick_order, ban.name AS banned_pokemon
+FROM settled

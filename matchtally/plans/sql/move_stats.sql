@@ -1,25 +1,19 @@
--- Daily counters per character and move pair for the last day with settled matches.
-WITH d AS (
-    SELECT max(CAST(time AS DATE)) AS day FROM processed_records WHERE measure_name = 'match_result'
-), w AS (
-    SELECT p.* FROM processed_records p, d
-    WHERE p.time >= CAST(d.day AS TIMESTAMPTZ) AND p.time <= CAST(d.day AS TIMESTAMPTZ) + INTERVAL 1 DAY
-), u AS (SELECT * FROM w WHERE measure_name = 'user_result'),
-m AS (SELECT * FROM w WHERE measure_name = 'match_result'),
-base AS (SELECT DISTINCT namespace, pokemon, move1, move2 FROM u),
-fp AS (SELECT namespace, pokemon, move1, move2, count(DISTINCT match_id) c FROM u WHERE pick_order = 'first' GROUP BY ALL),
-sp AS (SELECT namespace, pokemon, move1, move2, count(DISTINCT match_id) c FROM u WHERE pick_order = 'second' GROUP BY ALL),
-fpw AS (SELECT namespace, pokemon, move1, move2, count(DISTINCT match_id) c FROM u WHERE pick_order = 'first' AND result = 'win' GROUP BY ALL),
-spw AS (SELECT namespace, pokemon, move1, move2, count(DISTINCT match_id) c FROM u WHERE pick_order = 'second' AND result = 'win' GROUP BY ALL),
-tot AS (SELECT namespace, count(DISTINCT match_id) c FROM m GROUP BY ALL)
-SELECT base.namespace, base.pokemon, base.move1, base.move2, CAST(d.day AS TIMESTAMPTZ) AS time,
-    'aggregate_by_pokemon_move' AS measure_name,
-    CAST(coalesce(fp.c, 0) AS BIGINT) AS first_picked, CAST(coalesce(sp.c, 0) AS BIGINT) AS second_picked,
-    CAST(coalesce(fpw.c, 0) AS BIGINT) AS first_picked_win, CAST(coalesce(spw.c, 0) AS BIGINT) AS second_picked_win,
-    CAST(coalesce(tot.c, 0) AS BIGINT) AS match_total
-FROM base CROSS JOIN d
-LEFT JOIN fp ON base.namespace = fp.namespace AND base.pokemon = fp.pokemon AND base.move1 = fp.move1 AND base.move2 = fp.move2
-LEFT JOIN sp ON base.namespace = sp.namespace AND base.pokemon = sp.pokemon AND base.move1 = sp.move1 AND base.move2 = sp.move2
-LEFT JOIN fpw ON base.namespace = fpw.namespace AND base.pokemon = fpw.pokemon AND base.move1 = fpw.move1 AND base.move2 = fpw.move2
-LEFT JOIN spw ON base.namespace = spw.namespace AND base.pokemon = spw.pokemon AND base.move1 = spw.move1 AND base.move2 = spw.move2
-LEFT JOIN tot ON base.namespace = tot.namespace
+-- Daily counters per character and move pair for the last day with settled matches: one pass over
+-- the day's player rows. Reports without moves keep their row, with zero counters.
+WITH last AS (
+    SELECT date_trunc('day', max(time)) AS day FROM processed_records WHERE measure_name = 'match_result'
+), today AS (
+    SELECT r.*, r.pokemon IS NOT NULL AND r.move1 IS NOT NULL AND r.move2 IS NOT NULL AS told
+    FROM processed_records r JOIN last ON r.time BETWEEN last.day AND last.day + INTERVAL 1 DAY
+), settled AS (
+    SELECT namespace, count(DISTINCT match_id) AS n FROM today WHERE measure_name = 'match_result' GROUP BY namespace
+)
+SELECT namespace, pokemon, move1, move2, (SELECT CAST(day AS TIMESTAMPTZ) FROM last) AS time, 'aggregate_by_pokemon_move' AS measure_name,
+    count(DISTINCT match_id) FILTER (told AND pick_order = 'first') AS first_picked,
+    count(DISTINCT match_id) FILTER (told AND pick_order = 'second') AS second_picked,
+    count(DISTINCT match_id) FILTER (told AND pick_order = 'first' AND result = 'win') AS first_picked_win,
+    count(DISTINCT match_id) FILTER (told AND pick_order = 'second' AND result = 'win') AS second_picked_win,
+    CAST(coalesce(any_value(settled.n), 0) AS BIGINT) AS match_total
+FROM today LEFT JOIN settled USING (namespace)
+WHERE measure_name = 'user_result'
+GROUP BY namespace, pokemon, move1, move2

@@ -1,30 +1,16 @@
--- Daily ally and enemy counters per ordered character pair for the last day with settled matches.
-WITH d AS (
-    SELECT max(CAST(time AS DATE)) AS day FROM processed_records WHERE measure_name = 'match_result'
-), t1 AS (
-    SELECT p.namespace, p.match_id, p.pick_order, p.pokemon, p.result FROM processed_records p, d
-    WHERE p.measure_name = 'user_result'
-      AND p.time >= CAST(d.day AS TIMESTAMPTZ) AND p.time <= CAST(d.day AS TIMESTAMPTZ) + INTERVAL 1 DAY
-), allies AS (
-    SELECT a.namespace, a.pokemon, b.pokemon AS pokemon2, a.match_id, a.result
-    FROM t1 a JOIN t1 b ON a.namespace = b.namespace AND a.match_id = b.match_id AND a.pick_order = b.pick_order
-    WHERE a.pokemon != b.pokemon
-), enemies AS (
-    SELECT a.namespace, a.pokemon, b.pokemon AS pokemon2, a.match_id, a.result
-    FROM t1 a JOIN t1 b ON a.namespace = b.namespace AND a.match_id = b.match_id AND a.pick_order != b.pick_order
-    WHERE a.pokemon != b.pokemon
-), base AS (SELECT namespace, pokemon, pokemon2 FROM allies UNION SELECT namespace, pokemon, pokemon2 FROM enemies),
-am AS (SELECT namespace, pokemon, pokemon2, count(DISTINCT match_id) c FROM allies GROUP BY ALL),
-aw AS (SELECT namespace, pokemon, pokemon2, count(DISTINCT match_id) c FROM allies WHERE result = 'win' GROUP BY ALL),
-em AS (SELECT namespace, pokemon, pokemon2, count(DISTINCT match_id) c FROM enemies GROUP BY ALL),
-ew AS (SELECT namespace, pokemon, pokemon2, count(DISTINCT match_id) c FROM enemies WHERE result = 'win' GROUP BY ALL)
-SELECT base.namespace, base.pokemon, base.pokemon2, CAST(d.day AS TIMESTAMPTZ) AS time,
+-- Daily ally and enemy counters per ordered character pair for the last day with settled matches:
+-- every player row meets the others of its match once, and the sides tell allies from enemies.
+WITH last AS (
+    SELECT date_trunc('day', max(time)) AS day FROM processed_records WHERE measure_name = 'match_result'
+), players AS (
+    SELECT r.* FROM processed_records r JOIN last ON r.time BETWEEN last.day AND last.day + INTERVAL 1 DAY
+    WHERE r.measure_name = 'user_result' AND r.pick_order IS NOT NULL
+)
+SELECT me.namespace, me.pokemon, other.pokemon AS pokemon2, (SELECT CAST(day AS TIMESTAMPTZ) FROM last) AS time,
     'aggregate_by_pokemon_combination' AS measure_name,
-    CAST(coalesce(aw.c, 0) AS BIGINT) AS ally_win_total, CAST(coalesce(am.c, 0) AS BIGINT) AS ally_match_total,
-    CAST(coalesce(ew.c, 0) AS BIGINT) AS enemy_win_total, CAST(coalesce(em.c, 0) AS BIGINT) AS enemy_match_total
-FROM base CROSS JOIN d
-LEFT JOIN am ON base.namespace = am.namespace AND base.pokemon = am.pokemon AND base.pokemon2 = am.pokemon2
-LEFT JOIN aw ON base.namespace = aw.namespace AND base.pokemon = aw.pokemon AND base.pokemon2 = aw.pokemon2
-LEFT JOIN em ON base.namespace = em.namespace AND base.pokemon = em.pokemon AND base.pokemon2 = em.pokemon2
-LEFT JOIN ew ON base.namespace = ew.namespace AND base.pokemon = ew.pokemon AND base.pokemon2 = ew.pokemon2
-WHERE coalesce(am.c, 0) > 0 OR coalesce(em.c, 0) > 0
+    count(DISTINCT me.match_id) FILTER (me.pick_order = other.pick_order AND me.result = 'win') AS ally_win_total,
+    count(DISTINCT me.match_id) FILTER (me.pick_order = other.pick_order) AS ally_match_total,
+    count(DISTINCT me.match_id) FILTER (me.pick_order != other.pick_order AND me.result = 'win') AS enemy_win_total,
+    count(DISTINCT me.match_id) FILTER (me.pick_order != other.pick_order) AS enemy_match_total
+FROM players me JOIN players other ON me.namespace = other.namespace AND me.match_id = other.match_id AND me.pokemon != other.pokemon
+GROUP BY me.namespace, me.pokemon, other.pokemon
