@@ -101,8 +101,8 @@ def mark_shared(lists: pd.DataFrame) -> pd.DataFrame:
     """For each list an owner got, a bitmap of the fingerprints that occur more than once."""
     values = [golomb_decode(*x) for x in zip(lists.n, lists.width, lists.unary, lists.rest)]
     every, count = np.unique(np.concatenate(values), return_counts=True)
-    twice = every[count > 1]
-    marks = [np.packbits(np.isin(v, twice) | np.unpackbits(np.frombuffer(b, np.uint8), count=len(v)).astype(bool)).tobytes()
+    twice = count > 1
+    marks = [np.packbits(twice[np.searchsorted(every, v)] | np.unpackbits(np.frombuffer(b, np.uint8), count=len(v)).astype(bool)).tobytes()
              for v, b in zip(values, lists["local"])]
     return pd.DataFrame({"run": lists.run, "owner": lists.owner, "marks": marks})
 

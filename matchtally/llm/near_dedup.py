@@ -9,12 +9,11 @@ weighted shingles. A shingle stops as soon as its next point would come after
 the last register was taken, so most send one point only.
 
 Registers are banded; documents that share a band are candidates. Pairs within
-a band are never listed. Instead, each band elects the member that shares most
-with others (in a group of edited copies, the text they were made from), and
-the members are compared with it on all their shingles. Members not yet
-connected go on with further leaders, twice as many each time, until every band
-holds one class only or all its open pairs are compared. Classes are the
-connected components of pairs with a similarity of at least ``threshold``.
+a band are never listed. Instead, each band elects ``LEADERS`` members that share
+most with others (in a group of edited copies, the text they were made from), and
+every member is compared with them on all its shingles. Two alike documents meet
+in about seven bands, with a leader between them in each. Classes are the connected components of pairs with
+a similarity of at least ``threshold``.
 
 Texts with equal shingles are one candidate, however many there are. A text
 without words is alone in its class. Rows that repeat an id are judged by their
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from matchtally.llm.common import ids_and_text, read, slices, staged, texts
 from matchtally.operators.components import connected_components
 
-WORDS, BANDS, ROWS, THRESHOLD = 5, 20, 5, 0.8
+WORDS, BANDS, ROWS, THRESHOLD, LEADERS = 5, 20, 5, 0.8, 2
 _draw = np.random.default_rng(20)
 BYTE = _draw.integers(1, 2 ** 64, 256, np.uint64)
 PLACE = _draw.integers(1, 2 ** 63, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -157,31 +156,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     members = staged(members.select("band", "node").join(centre, "node"), "bands")
     sets = staged(rows.join(centre, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_sets, "doc_id long, shingles binary, counts binary")
                   .dropDuplicates(["doc_id"]), "shingles")
-    links, tested, classes, led, leaders = None, None, None, None, 1
-    while True:
-        now = members.withColumn("class", F.col("node"))
-        if classes is not None:
-            now = members.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
-            mixed = now.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo != hi")
-            now = now.join(mixed.select("band"), "band", "left_semi")
-        free = now if led is None else now.join(led, ["band", "node"], "left_anti")
-        chosen = staged(free.groupBy("band", F.pmod(F.xxhash64("node", F.lit(leaders)), F.lit(leaders)).alias("share"))
-                        .agg(F.max_by(F.struct("node", "class"), F.struct("centre", -F.col("node"))).alias("x"))
-                        .select("band", F.col("x.node").alias("leader"), F.col("x.class").alias("led")), "leaders")
-        pairs = (now.join(chosen, "band").where("class != led")
-                 .select(F.greatest("node", "leader").alias("u"), F.least("node", "leader").alias("v")).distinct())
-        pairs = staged(pairs if tested is None else pairs.join(tested, ["u", "v"], "left_anti"), "pairs")
-        if chosen.isEmpty():
-            break
-        if not pairs.isEmpty():
-            side = lambda key, name: sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(f"{name}_s"), F.col("counts").alias(f"{name}_c"))
-            alike = staged(pairs.join(side("u", "a"), "u").join(side("v", "b"), "v").mapInArrow(_compare(threshold), "u long, v long"), "links")
-            links = alike if links is None else links.unionByName(alike)
-            classes = connected_components(links)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        used = chosen.select("band", F.col("leader").alias("node"))
-        led = used if led is None else led.unionByName(used)
-        leaders *= 2
+    side = lambda key, name: sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(f"{name}_s"), F.col("counts").alias(f"{name}_c"))
+    share = F.pmod(F.xxhash64("node"), F.lit(LEADERS))
+    leaders = members.groupBy("band", share).agg(F.max_by("node", F.struct("centre", -F.col("node"))).alias("leader")).select("band", "leader")
+    pairs = (members.join(leaders, "band").where("node != leader")
+             .select(F.greatest("node", "leader").alias("u"), F.least("node", "leader").alias("v")).distinct())
+    links = staged(pairs.join(side("u", "a"), "u").join(side("v", "b"), "v").mapInArrow(_compare(threshold), "u long, v long"), "links")
+    classes = None if links.isEmpty() else connected_components(links)
     named = bags if classes is None else bags.join(classes, "node", "left").select("bag", F.coalesce("component", "node").alias("node"))
     found = signed.select("doc_id", "bag").join(named, "bag", "left").select("doc_id", F.coalesce("node", "doc_id").alias("class_id"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))

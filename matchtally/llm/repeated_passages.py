@@ -207,11 +207,24 @@ def equal_strings(flat: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[
 
 def _repeats(rows: pa.Table) -> pa.RecordBatch:
     """The stretches of bytes that equal earlier strings, among runs that hold all strings with their anchors."""
+    rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     doc, start, count = (np.array(rows[c]) for c in ("doc_id", "start", "n"))
-    data = rows["text"].to_pylist()
+    data, (_, group) = rows["text"].to_pylist(), np.unique(np.array(rows["anchor"]), return_inverse=True)
+    # Runs equal as a whole need no sorting, and neither does the only run left with its anchor.
+    first: dict[tuple[int, bytes], int] = {}
+    same = np.array([first.setdefault(x, i) for i, x in enumerate(zip(group.tolist(), data))])
+    lead = same == np.arange(len(same))
+    again = ~lead & ((doc != doc[same]) | (start != start[same]))
+    whole = (doc[again], start[again], start[again] + count[again] + LENGTH - 1)
+    kept = np.flatnonzero(lead & (np.bincount(group[lead])[group] > 1))
+    parts = _sorted_repeats(doc[kept], start[kept], count[kept], [data[i] for i in kept], group[kept]) if len(kept) else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([a, b]), pa.int64()) for a, b in zip(whole, parts)], ["doc_id", "start", "stop"])
+
+
+def _sorted_repeats(doc: np.ndarray, start: np.ndarray, count: np.ndarray, data: list[bytes], group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(id, start, stop) of the stretches found by sorting all strings of the runs."""
     flat = np.frombuffer(b"".join(data) + bytes(8), np.uint8)
     begin = np.cumsum([0, *map(len, data)])[:-1]
-    _, group = np.unique(np.array(rows["anchor"]), return_inverse=True)
     row = np.repeat(np.arange(len(doc)), count)
     within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     item, same = equal_strings(flat, begin[row] + within, group[row])
@@ -225,7 +238,7 @@ def _repeats(rows: pa.Table) -> pa.RecordBatch:
     new = np.flatnonzero(np.concatenate([[True], (np.diff(found) != 1) | (row[found[1:]] != row[found[:-1]])])) if len(found) else found
     last = np.append(new[1:], len(found)) - 1 if len(found) else found
     at = start[row[found[new]]] + within[found[new]]
-    return pa.RecordBatch.from_arrays([pa.array(doc[row[found[new]]], pa.int64()), pa.array(at, pa.int64()), pa.array(at + found[last] - found[new] + LENGTH, pa.int64())], ["doc_id", "start", "stop"])
+    return doc[row[found[new]]], at, at + found[last] - found[new] + LENGTH
 
 
 def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
