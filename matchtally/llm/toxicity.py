@@ -134,14 +134,14 @@ def telling_beginnings(toxic: list[str], clean: list[str], most: int = 96) -> li
     """Word beginnings found in several toxic texts and all but absent from clean ones, strongest first.
 
     Copies of one text share their rare words and must not pass for several
-    texts, so texts are counted by the smallest hashes of their long words. A
+    texts, so texts are counted by extreme hashes of their longer words. A
     text is explained by up to four beginnings, then it counts no more.
     """
     sets, marks = [], []
     for text in toxic:
         terms = _terms(text)
         sets.append({w[:n] for w in terms for n in range(4, 11) if len(w) >= n})
-        rare = [zlib.crc32(w.encode("utf-8", "replace")) for w in terms if len(w) > 8] or [zlib.crc32(text.encode("utf-8", "replace"))]
+        rare = [zlib.crc32(w.encode("utf-8", "replace")) for w in terms if len(w) > 4] or [zlib.crc32(text.encode("utf-8", "replace"))]
         marks.append([min(rare), max(rare), min(x ^ 0x5BD1E995 for x in rare)])
     seen = Counter(b for s in sets for b in s)
     least = max(3, len(toxic) // 100)
@@ -157,7 +157,7 @@ def telling_beginnings(toxic: list[str], clean: list[str], most: int = 96) -> li
         count = {}
         for b, held in list(holders.items()):
             holders[b] = left = [i for i in held if told[i] < 4]
-            count[b] = min(len({marks[i][k] for i in left}) for k in range(3)) if len(left) >= least else 0
+            count[b] = max(len({marks[i][k] for i in left}) for k in range(3)) if len(left) >= least else 0
             if count[b] < least:
                 del holders[b]
         best = max(holders, key=lambda b: (count[b] * min(len(b), 7) ** 0.5, b), default=None)
