@@ -224,8 +224,10 @@ def train(toxic: list[str], clean: list[str], rounds: int = 4, seed: int = 7) ->
         margin = np.concatenate([model.margins(good[i:i + 20_000]) for i in range(0, len(good), 20_000)])
         wrong = np.flatnonzero(margin > -0.5)
         negatives = sorted({*negatives, *(good[i] for i in wrong[np.argsort(-margin[wrong], kind="stable")][:3000])})
-    margins = np.concatenate([model.margins(x[i:i + 200]) for x in (toxic, clean) for i in range(0, len(x), 200)])
-    model.calibration = fit_logistic(margins[:, None], np.repeat([1.0, 0.0], [len(toxic), len(clean)]), 0.01)
+    # Disguised words count as toxic texts here too; labelled texts hardly show any.
+    hidden = [disguised(b, draw) for b in beginnings for _ in range(max(1, len(toxic) // (4 * len(beginnings))))]
+    margins = np.concatenate([model.margins(x[i:i + 200]) for x in (toxic + hidden, clean) for i in range(0, len(x), 200)])
+    model.calibration = fit_logistic(margins[:, None], np.repeat([1.0, 0.0], [len(toxic) + len(hidden), len(clean)]), 0.01)
     return model
 
 
