@@ -161,7 +161,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     leaders = members.groupBy("band", share).agg(F.max_by("node", F.struct("centre", -F.col("node"))).alias("leader")).select("band", "leader")
     pairs = (members.join(leaders, "band").where("node != leader")
              .select(F.greatest("node", "leader").alias("u"), F.least("node", "leader").alias("v")).distinct())
-    links = staged(pairs.join(side("u", "a"), "u").join(side("v", "b"), "v").mapInArrow(_compare(threshold), "u long, v long"), "links")
+    # Merge joins at every size: the shingles of all shared texts are no side to send to every task.
+    links = staged(pairs.join(side("u", "a").hint("merge"), "u").join(side("v", "b").hint("merge"), "v").mapInArrow(_compare(threshold), "u long, v long"), "links")
     classes = None if links.isEmpty() else connected_components(links)
     named = bags if classes is None else bags.join(classes, "node", "left").select("bag", F.coalesce("component", "node").alias("node"))
     found = signed.select("doc_id", "bag").join(named, "bag", "left").select("doc_id", F.coalesce("node", "doc_id").alias("class_id"))
