@@ -207,6 +207,8 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 def conflicts(rows: DataFrame) -> DataFrame:
     """Later arrivals of a stored record key whose values differ from the stored row.
 
+    ``rows`` may include rows stored by earlier runs.
+
     Identical resends (client retries, double deliveries) are silent repeats
     and are not listed. The stored rows are joined back on the record key; AQE
     splits a key that holds a large share of the rows.

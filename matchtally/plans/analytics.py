@@ -253,21 +253,15 @@ def run_report_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return out.select("namespace", F.col("n").alias("reports"), "p50_ms", "p90_ms", "p99_ms", "max_delay_ms")
 
 
-def run_approx_daily_players(spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Distinct reporting players per namespace and day: a HyperLogLog sketch, exact for small days.
+def run_approx_daily_players(spark: SparkSession, root: str, registers_log2: int = 14) -> DataFrame:
+    """Distinct reporting players per namespace and day, from one sketch each.
 
-    The sketch's error is relative to the count's standard deviation, which
-    dominates at a handful of players; days whose estimate is below
-    ``exact_below`` are counted exactly, which costs at most that many
-    distinct keys per such day.
+    The sketch lists small sets and turns to registers as they grow, so it is
+    near exact for few players and within about one percent for many.
     """
     rows = _origin(spark, root).select("namespace", F.to_date("time").alias("day"), "user_id")
-    est = rows.groupBy("namespace", "day").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("namespace", "day")
-    exact = rows.join(small, ["namespace", "day"], "left_semi").groupBy("namespace", "day").agg(
-        F.count_distinct("user_id").alias("_exact"))
-    out = est.join(exact, ["namespace", "day"], "left")
-    return out.select("namespace", "day", F.coalesce("_exact", "_est").cast("double").alias("players_estimate"))
+    sketch = F.hll_sketch_agg("user_id", F.lit(registers_log2))
+    return rows.groupBy("namespace", "day").agg(F.hll_sketch_estimate(sketch).cast("double").alias("players_estimate"))
 
 
 def run_approx_report_delay_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

@@ -20,6 +20,7 @@ from matchtally.sources.tables import read_payloads, spread
 
 INGESTED_COLUMNS = [f.name for f in INGESTED.fields]
 QUARANTINE_COLUMNS = ["payload_id", "received_at", "body", "errors"]
+QUARANTINE_SCHEMA = "payload_id long, received_at timestamp, body string, errors array<string>, reason string, received_day date"
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -31,9 +32,15 @@ def run_parse_report_payloads(spark: SparkSession, root: str) -> DataFrame:
     return ingest.parse_fields(ingest.decode(_payloads(spark, root)))
 
 
-def run_quarantine_reports(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Every payload row whose body fails validation, with the failed checks."""
-    return ingest.quarantine(ingest.validate(_payloads(spark, root), settings))
+def run_quarantine_reports(spark: SparkSession, root: str, quarantine_path: str | None = None,
+                           settings: Settings = DEFAULT) -> DataFrame:
+    """Every payload row whose body fails validation, with the failed checks, stored as the quarantine table."""
+    bad = ingest.quarantine(ingest.validate(_payloads(spark, root), settings))
+    stage_path = run_folder(spark, "quarantine-stage")
+    store.write_table(_with_arrival_day(bad.withColumn("reason", F.lit("invalid"))), stage_path, ["received_day"])
+    found = spark.read.schema(QUARANTINE_SCHEMA).parquet(stage_path)
+    add_to_quarantine(spark, found.drop("received_day"), quarantine_path or run_folder(spark, "quarantine"))
+    return found.select(*QUARANTINE_COLUMNS)
 
 
 def run_reject_conflicts(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -84,24 +91,59 @@ def add_first_arrivals(spark: SparkSession, origin_path: str, rows: DataFrame, s
     store.write_table(spark.read.parquet(stage_path), origin_path, ["day"])
 
 
-def write_quarantine(df: DataFrame, path: str, partition: str = "received_day") -> None:
-    """Replace the quarantine partitions of the arrival days in ``df``."""
-    out = df.withColumn(partition, F.to_date("received_at"))
-    store.write_table(out, path, [partition])
+def _with_arrival_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("received_day", F.to_date("received_at"))
+
+
+def add_to_quarantine(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Add rows to the quarantine table; rows that an earlier run stored stay, and a rerun adds nothing.
+
+    Only the arrival days of the new rows are read and replaced.
+    """
+    rows = _with_arrival_day(rows)
+    if store.exists(spark, path):
+        stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+        stored = stored.join(rows.select("received_day").distinct(), "received_day", "left_semi").select(*rows.columns)
+        rows = store.null_safe_anti(stored, rows, ["payload_id", "received_at", "reason", "body"]).unionByName(rows)
+        stage_path = run_folder(spark, "quarantine-merge")
+        store.write_table(rows, stage_path, ["received_day"])
+        rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(stage_path)
+    store.write_table(rows, path, ["received_day"])
+
+
+def stored_on_days_of(spark: SparkSession, origin_path: str, rows: DataFrame) -> DataFrame:
+    """The stored origin rows of the days that ``rows`` touch; none if nothing is stored yet."""
+    if not store.exists(spark, origin_path):
+        return rows.limit(0)
+    stored = spark.read.schema(store.with_day(rows).schema).parquet(origin_path)
+    return stored.join(store.with_day(rows).select("day").distinct(), "day", "left_semi").select(*rows.columns)
+
+
+def clashing_reports(valid: DataFrame, stored: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Quarantine rows for reports that lost their record key to an earlier, different one.
+
+    ``bodies`` are the validated payloads; a row stored by an earlier run has no body there.
+    """
+    key = ["payload_id", "received_at", *ingest.RECORD_KEY]
+    # A stored row that this run brings again is one row, not two.
+    clashes = ingest.conflicts(store.null_safe_anti(stored, valid, key).unionByName(valid))
+    texts = bodies.join(clashes.select(*key).distinct(), key, "left_semi").groupBy(*key).agg(F.min("body").alias("body"))
+    message = F.concat(F.lit("record key already stored by payload "), F.col("stored_payload_id").cast("string"))
+    return clashes.join(texts, key, "left").select("payload_id", "received_at", "body", F.array(message).alias("errors"), "reason")
 
 
 def stage_validated(spark: SparkSession, payloads: DataFrame, stage_path: str,
                     settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """Validate every body once and stage the result split by outcome.
 
-    Returns (valid rows in the ingested layout, quarantined rows). Parsing
+    Returns (valid rows in the ingested layout with their bodies, quarantined rows). Parsing
     the JSON is the expensive part of ingest, so it happens in a single pass;
     both halves are then read back from the staged table by partition.
     """
     validated = ingest.validate(payloads, settings).withColumn("accepted", F.size("errors") == 0)
     store.write_table(validated, stage_path, ["accepted"], replace_all=True)
     staged = spark.read.schema(validated.schema).parquet(stage_path)
-    valid = staged.where(F.col("accepted")).select(*INGESTED_COLUMNS)
+    valid = staged.where(F.col("accepted")).select(*INGESTED_COLUMNS, "body")
     bad = staged.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS)
     return valid, bad
 
@@ -110,21 +152,19 @@ def run_ingest_reports(spark: SparkSession, root: str, origin_path: str | None =
                        quarantine_path: str | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Validate all payloads, store first arrivals by day, quarantine the rest.
 
-    Returns the stored origin rows (read back from the store).
+    The quarantine is written before the origin store changes, so conflicts
+    with rows of earlier runs are seen. Returns the stored origin rows (read
+    back from the store).
     """
     prepare(spark)
     origin_path = origin_path or run_folder(spark, "origin")
     quarantine_path = quarantine_path or run_folder(spark, "quarantine")
     valid, invalid = stage_validated(spark, _payloads(spark, root), run_folder(spark, "ingest-stage"), settings)
-    add_first_arrivals(spark, origin_path, valid, run_folder(spark, "origin-stage"))
     bad = invalid.withColumn("reason", F.lit("invalid"))
-    clashes = ingest.conflicts(valid).select(
-        "payload_id", "received_at", F.lit(None).cast("string").alias("body"),
-        F.array(F.concat(F.lit("record key already stored by payload "),
-                         F.col("stored_payload_id").cast("string"))).alias("errors"),
-        "reason",
-    )
-    write_quarantine(bad.unionByName(clashes), quarantine_path)
+    rows = valid.drop("body")
+    clashes = clashing_reports(rows, stored_on_days_of(spark, origin_path, rows), valid)
+    add_to_quarantine(spark, bad.unionByName(clashes), quarantine_path)
+    add_first_arrivals(spark, origin_path, valid, run_folder(spark, "origin-stage"))
     return spark.read.parquet(origin_path).select(*INGESTED_COLUMNS)
 
 

@@ -91,3 +91,19 @@ def test_draft_predictor_beats_constant_baseline(spark, sf001):
     scored = lineups.where(F.col("match_time") >= F.lit(split).cast("timestamp")).count()
     assert preds.count() == scored
     assert models.log_loss(preds, labels) <= models.log_loss(baseline, labels)
+
+
+def test_recommendations_are_new_to_the_player_and_from_the_same_namespace(spark, sf0001):
+    got = models.run_character_recommendations(spark, sf0001).collect()
+    tried, offered = {}, {}
+    for r in user_rows(spark, sf0001):
+        if r["user_id"] is not None and r["pokemon"] is not None:
+            tried.setdefault((r["namespace"], r["user_id"]), set()).add(r["pokemon"])
+            offered.setdefault(r["namespace"], set()).add(r["pokemon"])
+    found = {}
+    for r in got:
+        found.setdefault((r["namespace"], r["user_id"]), []).append(r["pokemon"])
+    for player, mine in tried.items():
+        new = offered[player[0]] - mine
+        picked = found.get(player, [])
+        assert len(picked) == len(set(picked)) == min(5, len(new)) and set(picked) <= new

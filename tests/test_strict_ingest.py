@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchtally.operators import ingest, sequence
-from matchtally.plans import daily
+from matchtally.plans import daily, ingestion
 from matchtally.schemas import AGGREGATE
 from matchtally.sources.tables import read_table
 
@@ -56,3 +56,20 @@ def test_a_second_run_of_daily_statistics_changes_nothing(spark, sf0001, tmp_pat
         stored.append(sorted(map(str, spark.read.parquet(path).select(*columns).collect())))
     assert stored[0] == stored[1] and stored[0]
     assert read_table(spark, sf0001, "aggregate_records").columns == columns
+
+
+def test_repeated_ingest_keeps_the_quarantine_and_sees_stored_reports(spark, tmp_path):
+    def ingest_run(name, *rows):
+        # Bodies made up for the test.
+        table = spark.createDataFrame([(i, ARRIVAL + dt.timedelta(seconds=i), b) for i, b in rows], "payload_id long, received_at timestamp, body string")
+        table.write.mode("overwrite").parquet(str(tmp_path / name / "report_payloads.parquet"))
+        origin = ingestion.run_ingest_reports(spark, str(tmp_path / name), str(tmp_path / "origin"), str(tmp_path / "quarantine"))
+        kept = sorted((r.payload_id, r.winner) for r in origin.collect())
+        bad = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+        return kept, sorted((r.payload_id, r.reason, r.body) for r in bad)
+
+    good, other = json.dumps(GOOD), json.dumps(GOOD | {"winner": "second"})
+    assert ingest_run("a", (1, good), (2, "broken")) == ([(1, "first")], [(2, "invalid", "broken")])
+    both = ([(1, "first")], [(2, "invalid", "broken"), (3, "conflict", other), (4, "invalid", "worse")])
+    for _ in range(2):
+        assert ingest_run("b", (3, other), (4, "worse"), (5, good)) == both
