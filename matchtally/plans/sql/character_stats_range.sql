@@ -1,42 +1,33 @@
 -- Character counters over every day with settled matches, each match counted once over the range.
-WITH d AS (
-    SELECT min(CAST(time AS DATE)) AS day, max(CAST(time AS DATE)) AS last_day
+WITH days AS (
+    SELECT min(CAST(time AS DATE)) AS first_day, max(CAST(time AS DATE)) AS last_day
     FROM processed_records WHERE measure_name = 'match_result'
-), w AS (
-    SELECT p.* FROM processed_records p, d
-    WHERE p.time >= CAST(d.day AS TIMESTAMPTZ) AND p.time <= CAST(d.last_day AS TIMESTAMPTZ) + INTERVAL 1 DAY
-), u AS (SELECT * FROM w WHERE measure_name = 'user_result'),
-m AS (SELECT * FROM w WHERE measure_name = 'match_result'),
-b AS (
-    SELECT b.namespace, b.match_id, b.pick_order, b.banned_pokemon,
-           CASE WHEN b.pick_order = m.winner THEN 'win' ELSE 'lose' END AS result
-    FROM w b JOIN m ON b.namespace = m.namespace AND b.match_id = m.match_id AND b.time = m.time
-    WHERE b.measure_name = 'ban_result' AND b.banned_pokemon IS NOT NULL
-), base AS (SELECT DISTINCT namespace, pokemon FROM u),
-fp AS (SELECT namespace, pokemon, count(DISTINCT match_id) c FROM u WHERE pick_order = 'first' GROUP BY ALL),
-fpw AS (SELECT namespace, pokemon, count(DISTINCT match_id) c FROM u WHERE pick_order = 'first' AND result = 'win' GROUP BY ALL),
-sp AS (SELECT namespace, pokemon, count(DISTINCT match_id) c FROM u WHERE pick_order = 'second' GROUP BY ALL),
-spw AS (SELECT namespace, pokemon, count(DISTINCT match_id) c FROM u WHERE pick_order = 'second' AND result = 'win' GROUP BY ALL),
-fb AS (SELECT namespace, banned_pokemon AS pokemon, count(DISTINCT match_id) c FROM b WHERE pick_order = 'first' GROUP BY ALL),
-fbw AS (SELECT namespace, banned_pokemon AS pokemon, count(DISTINCT match_id) c FROM b WHERE pick_order = 'first' AND result = 'win' GROUP BY ALL),
-sb AS (SELECT namespace, banned_pokemon AS pokemon, count(DISTINCT match_id) c FROM b WHERE pick_order = 'second' GROUP BY ALL),
-sbw AS (SELECT namespace, banned_pokemon AS pokemon, count(DISTINCT match_id) c FROM b WHERE pick_order = 'second' AND result = 'win' GROUP BY ALL),
-ab AS (SELECT namespace, banned_pokemon AS pokemon, count(DISTINCT match_id) c FROM b GROUP BY ALL),
-tot AS (SELECT namespace, count(DISTINCT match_id) c FROM m GROUP BY ALL)
-SELECT base.namespace, base.pokemon, CAST(d.day AS TIMESTAMPTZ) AS time, d.last_day, 'aggregate_by_pokemon' AS measure_name,
-    CAST(coalesce(fp.c, 0) AS BIGINT) AS first_picked, CAST(coalesce(fpw.c, 0) AS BIGINT) AS first_picked_win,
-    CAST(coalesce(sp.c, 0) AS BIGINT) AS second_picked, CAST(coalesce(spw.c, 0) AS BIGINT) AS second_picked_win,
-    CAST(coalesce(fb.c, 0) AS BIGINT) AS first_banned, CAST(coalesce(fbw.c, 0) AS BIGINT) AS first_banned_win,
-    CAST(coalesce(sb.c, 0) AS BIGINT) AS second_banned, CAST(coalesce(sbw.c, 0) AS BIGINT) AS second_banned_win,
-    CAST(coalesce(ab.c, 0) AS BIGINT) AS banned, CAST(coalesce(tot.c, 0) AS BIGINT) AS match_total
-FROM base CROSS JOIN d
-LEFT JOIN fp ON base.namespace = fp.namespace AND base.pokemon = fp.pokemon
-LEFT JOIN fpw ON base.namespace = fpw.namespace AND base.pokemon = fpw.pokemon
-LEFT JOIN sp ON base.namespace = sp.namespace AND base.pokemon = sp.pokemon
-LEFT JOIN spw ON base.namespace = spw.namespace AND base.pokemon = spw.pokemon
-LEFT JOIN fb ON base.namespace = fb.namespace AND base.pokemon = fb.pokemon
-LEFT JOIN fbw ON base.namespace = fbw.namespace AND base.pokemon = fbw.pokemon
-LEFT JOIN sb ON base.namespace = sb.namespace AND base.pokemon = sb.pokemon
-LEFT JOIN sbw ON base.namespace = sbw.namespace AND base.pokemon = sbw.pokemon
-LEFT JOIN ab ON base.namespace = ab.namespace AND base.pokemon = ab.pokemon
-LEFT JOIN tot ON base.namespace = tot.namespace
+), facts AS (
+    SELECT p.* FROM processed_records p, days
+    WHERE p.time BETWEEN CAST(first_day AS TIMESTAMPTZ) AND CAST(last_day AS TIMESTAMPTZ) + INTERVAL 1 DAY
+), settled AS (SELECT * FROM facts WHERE measure_name = 'match_result'),
+seen AS (  -- one row per pick or ban of a character
+    SELECT namespace, pokemon, match_id, false AS ban, pick_order AS side, result = 'win' AS won
+    FROM facts WHERE measure_name = 'user_result'
+    UNION ALL
+    SELECT f.namespace, f.banned_pokemon, f.match_id, true, f.pick_order, f.pick_order = s.winner
+    FROM facts f JOIN settled s USING (namespace, match_id, time)
+    WHERE f.measure_name = 'ban_result' AND f.banned_pokemon IS NOT NULL
+), counted AS (
+    SELECT namespace, pokemon,
+        count(DISTINCT match_id) FILTER (NOT ban AND side = 'first' AND pokemon IS NOT NULL) AS first_picked,
+        count(DISTINCT match_id) FILTER (NOT ban AND side = 'first' AND won AND pokemon IS NOT NULL) AS first_picked_win,
+        count(DISTINCT match_id) FILTER (NOT ban AND side = 'second' AND pokemon IS NOT NULL) AS second_picked,
+        count(DISTINCT match_id) FILTER (NOT ban AND side = 'second' AND won AND pokemon IS NOT NULL) AS second_picked_win,
+        count(DISTINCT match_id) FILTER (ban AND side = 'first') AS first_banned,
+        count(DISTINCT match_id) FILTER (ban AND side = 'first' AND won) AS first_banned_win,
+        count(DISTINCT match_id) FILTER (ban AND side = 'second') AS second_banned,
+        count(DISTINCT match_id) FILTER (ban AND side = 'second' AND won) AS second_banned_win,
+        count(DISTINCT match_id) FILTER (ban) AS banned
+    FROM seen GROUP BY namespace, pokemon HAVING bool_or(NOT ban)
+)
+SELECT namespace, pokemon, CAST(first_day AS TIMESTAMPTZ) AS time, last_day, 'aggregate_by_pokemon' AS measure_name,
+    first_picked, first_picked_win, second_picked, second_picked_win,
+    first_banned, first_banned_win, second_banned, second_banned_win, banned,
+    (SELECT count(DISTINCT match_id) FROM settled WHERE settled.namespace = counted.namespace) AS match_total
+FROM counted, days
