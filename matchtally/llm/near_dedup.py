@@ -26,13 +26,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchtally.llm.common import ids_and_text, read, slices, staged, texts
 from matchtally.operators.components import connected_components
 
 WORDS, BANDS, ROWS, THRESHOLD, LEADERS = 5, 20, 5, 0.8, 2
+SLOTS, PAGE = 2 ** 26, 2 ** 15  # bits of the bitmap of candidates, and of each of its pages as Spark builds them
 _draw = np.random.default_rng(20)
 BYTE = _draw.integers(1, 2 ** 64, 256, np.uint64)
 PLACE = _draw.integers(1, 2 ** 63, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,14 +122,33 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch[0], pa.array(bag.view(np.int64), mask=~known), keys], ["doc_id", "bag", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's shingles, cut to 32 bits, and their counts unless all are one."""
-    for batch in slices(batches, 100):
-        owner, value, count = shingles(texts(batch[1]))
-        cut = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-        value = (value >> np.uint64(32)).astype("<u4")  # still sorted
-        rows = [(value[a:b].tobytes(), b"" if (count[a:b] == 1).all() else count[a:b].astype("<u4").tobytes()) for a, b in zip(cut, cut[1:])]
-        yield pa.RecordBatch.from_arrays([batch[0], *(pa.array(x, pa.binary()) for x in zip(*rows))], ["doc_id", "shingles", "counts"])
+def _slot(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS))
+
+
+def _marked(ids: DataFrame, key: str) -> Broadcast:
+    """A bitmap of ``SLOTS`` bits with the slot of every id set: a fixed 8 MB, however many ids there are."""
+    bits = np.zeros((SLOTS // PAGE, PAGE // 8), np.uint8)
+    pages = ids.select(_slot(key).alias("slot")).groupBy(F.expr(f"slot DIV {PAGE}").alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % PAGE).alias("bits"))
+    for page, found in pages.collect():
+        bits[page] = np.frombuffer(found, np.uint8)
+    return ids.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
+def _sets(marked: Broadcast):
+    """The shingles of documents in marked slots, cut to 32 bits, and their counts unless all are one."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 100):
+            slot = batch["slot"].to_numpy()
+            batch = batch.filter(pa.array((marked.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1))
+            if not batch.num_rows:
+                continue
+            owner, value, count = shingles(texts(batch["text"]))
+            cut = np.searchsorted(owner, np.arange(batch.num_rows + 1))
+            value = (value >> np.uint64(32)).astype("<u4")  # still sorted
+            rows = [(value[a:b].tobytes(), b"" if (count[a:b] == 1).all() else count[a:b].astype("<u4").tobytes()) for a, b in zip(cut, cut[1:])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(x, pa.binary()) for x in zip(*rows))], ["doc_id", "shingles", "counts"])
+    return sets
 
 
 def _weighted(values: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +175,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # How much a document shares with others; documents alike share many large bands.
     centre = members.groupBy("node").agg(F.sum("n").alias("centre"))
     members = staged(members.select("band", "node").join(centre, "node"), "bands")
-    sets = staged(rows.join(centre, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_sets, "doc_id long, shingles binary, counts binary")
-                  .dropDuplicates(["doc_id"]), "shingles")
+    # The bitmap spares nearly all other texts the shuffle; the join then settles which ids really take part.
+    marked = rows.withColumn("slot", _slot("doc_id")).mapInArrow(_sets(_marked(centre, "node")), "doc_id long, shingles binary, counts binary")
+    sets = staged(marked.join(centre, F.col("doc_id") == F.col("node"), "left_semi").dropDuplicates(["doc_id"]), "shingles")
     side = lambda key, name: sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(f"{name}_s"), F.col("counts").alias(f"{name}_c"))
     share = F.pmod(F.xxhash64("node"), F.lit(LEADERS))
     leaders = members.groupBy("band", share).agg(F.max_by("node", F.struct("centre", -F.col("node"))).alias("leader")).select("band", "leader")
