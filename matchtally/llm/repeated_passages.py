@@ -41,12 +41,22 @@ LENGTH, ANCHOR = 100, 32
 BITS = 44  # of an anchor's hash that are sent; a chance match only costs a comparison
 SHALLOW = 32
 BATCH_BYTES = 4_000_000
+CACHED_BYTES = 200_000
 BLOCK_ROWS = 40_000
 NO_ID = -2 ** 63
 
 
 def anchored_runs(data: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text number, first start, number of strings, anchor hash) of each run of strings with one anchor."""
+    # A few texts at a time, so the arrays stay in the processor's cache.
+    block = np.cumsum([0, *map(len, data)])[:-1] // CACHED_BYTES
+    cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1)) if len(data) else [0, 0]
+    parts = [_runs_of(data[a:b]) for a, b in zip(cuts, cuts[1:])]
+    owner, start, count, anchor = (np.concatenate(c) for c in zip(*parts))
+    return owner + np.repeat(cuts[:-1], [len(p[0]) for p in parts]), start, count, anchor
+
+
+def _runs_of(data: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     empty = tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64),)
     flat = np.frombuffer(b"".join(data), np.uint8)
     if len(flat) < LENGTH:
