@@ -240,11 +240,18 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     return short.unionByName(whole)
 
 
+def _lists(column: pa.Array) -> list[list[int]]:
+    """A column of id lists as Python lists, null as empty; far quicker than ``to_pylist`` on long lists."""
+    column = column.fill_null([])
+    values, cuts = column.flatten().to_numpy().tolist(), np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])
+    return [values[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the ``text`` the ids stand for."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = lattice(model).processor.decode(batch["ids"].to_pylist())
+            found = lattice(model).processor.decode(_lists(batch["ids"]), num_threads=1)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(found, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
