@@ -35,7 +35,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
 JWT = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{32,}+(?:\r?\n(?=[A-Za-z0-9+/_-]))?)(?:[A-Za-z0-9+/_-]++(?:\r?\n(?=[A-Za-z0-9+/_-]))?)*={0,2}")
+# Lines of base64 in either alphabet. Dashes belong to the URL-safe one, but not those that frame a PEM key.
+ENCODED = re.compile(r"""(?:(?<![A-Za-z0-9+/_-])(?!KEY-----)|(?<=KEY-----))(?=[A-Za-z0-9+/_-]{32})
+    (?:[A-Za-z0-9+/_]++|-(?!----(?:BEGIN|END)\x20))++
+    (?:\r?\n(?:[A-Za-z0-9+/_]++|-(?!----(?:BEGIN|END)\x20))++)*+={0,2}""", re.X)
+LINE = re.compile(r"[^\r\n]+")
 INTEGER, BITS, OCTETS, OID, SEQUENCE = 2, 3, 4, 6, 0x30
 
 
@@ -96,6 +100,10 @@ def is_ssh_key(data: bytes) -> bool:
     return len(fields) >= 2 and (named or data.startswith(b"openssh-key-v1\0") and len(fields) == 3)
 
 
+def _key_kind(data: bytes) -> str:
+    return "der" if is_der_key(data) else "ssh" if is_ssh_key(data) else ""
+
+
 def is_signed_token(token: str) -> bool:
     """Whether the first two parts of ``token`` are JSON objects and the first names an algorithm."""
     try:
@@ -113,6 +121,40 @@ def _decode(run: str) -> bytes:
         return b""
 
 
+def _der_chars(head: bytes) -> int:
+    """How many base64 characters the DER element takes that starts with ``head``."""
+    width = head[1] & 0x7F if head[1] >= 0x80 else 0
+    size = int.from_bytes(head[2:2 + width], "big") if width else head[1]
+    return -(-4 * (2 + width + size) // 3)
+
+
+def encoded_keys(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
+    """Keys in a run of encoded lines; the lines before and after a key may be plain words that look encoded."""
+    lines = [m.span() for m in LINE.finditer(text, start, end)]
+    found, at = [], 0
+    while at < len(lines):
+        first, ends = lines[at][0], []
+        head = _decode(text[first:min(first + 24, end)])
+        if head[:1] == b"\x30" and len(head) > 6:
+            left, last = _der_chars(head), at
+            while left > 0 and last < len(lines):
+                left, last = left - lines[last][1] + lines[last][0], last + 1
+            ends = [last - 1] if left <= 0 else []
+        elif head.startswith(b"openssh-key-v1\0"):
+            ends = [len(lines) - 1]
+        elif head[4:].startswith((b"ssh-", b"ecdsa-sha2-", b"sk-")):
+            ends = [at, len(lines) - 1]
+        for last in ends:
+            data = _decode(text[first:lines[last][1]])
+            kind = _key_kind(data)
+            if kind:
+                found.append((first, lines[last][1], kind))
+                at = last
+                break
+        at += 1
+    return found
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """Pattern matches as (start, end, kind)."""
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
@@ -126,10 +168,11 @@ def confirmed_spans(text: str, hexes: list[tuple[int, int, str]]) -> list[tuple[
     found = []
     if "eyJ" in text:
         found += [(m.start(), m.end(), "jwt") for m in JWT.finditer(text) if is_signed_token(m[0])]
-    candidates = [(m.start(), m.end(), _decode(m[0])) for m in ENCODED.finditer(text)]
-    candidates += [(a, b, bytes.fromhex(text[a:b - (b - a) % 2])) for a, b, _ in hexes]
-    for start, end, data in candidates:
-        kind = "der" if is_der_key(data) else "ssh" if is_ssh_key(data) else ""
+    for m in ENCODED.finditer(text):
+        found += encoded_keys(text, m.start(), m.end())
+    for start, end, _ in hexes:
+        data = bytes.fromhex(text[start:end - (end - start) % 2])
+        kind = _key_kind(data)
         if kind:
             found.append((start, end, kind))
     return found

@@ -101,6 +101,21 @@ def test_secrets_are_reported_only_with_their_structure():
     assert secret_scan.redact("my token: abcdef123 stays") == "my [secret] stays" and secret_scan.redact("clean") == "clean"
 
 
+def test_keys_end_where_their_encoding_ends():
+    # Keys made up for the test: the layout is that of a PKCS#8 P-256 key and of an Ed25519 public key, the content is not.
+    inner = b"\x02\x01\x00" + b"\x30\x13\x06\x07" + bytes(7) + b"\x06\x08" + bytes(8) + b"\x04\x6d" + b"\xfb" * 109
+    body = base64.b64encode(b"\x30\x81" + bytes([len(inner)]) + inner).decode()
+    assert len(inner) == 135 and "=" not in body
+    lines = "\n".join(body[i:i + 64] for i in range(0, len(body), 64))
+    public = base64.b64encode(b"\0\0\0\x0bssh-ed25519\0\0\0\x20" + b"\xfb" * 32).decode()
+    head, foot = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    for text, keys in ((f"{head}\n{lines}\n{foot}\n", [lines]), (f"{head}{body}{foot}", [body]), (f"{head}\r\n{body}\r\n{foot}", [body]),
+                       (f"{lines}\nplain words follow", [lines]), (f"{body}\n{body}", [body, body]),
+                       (f"{lines.replace('+', '-').replace('/', '_')}\n{foot}", [lines.replace("+", "-").replace("/", "_")]),
+                       (f"ssh-ed25519 {public}\nssh-ed25519 {public}\n", [public, public])):
+        assert [text[a:b] for a, b, k in secret_scan.find_secrets(text) if k in ("der", "ssh")] == keys
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(3, "http://b.example/x", "same"), (1, "http://a.example/?q", "same"), (2, None, None), (4, "http://a.example/?q", "é\r\n\r\nWARC/1.1\r\n")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
