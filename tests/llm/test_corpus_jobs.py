@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from matchtally.llm import (bin_packing, exact_dedup, near_dedup, piece_codec, quality, repeated_passages, secret_scan,
                             toxicity, vector_search, warc_index)
 
@@ -62,6 +63,15 @@ def test_near_copies_join_edited_texts_only(docs):
     assert found[15] == 15 and found[16] == 16 and found[0] == 0 and found[1] == 1
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_copies_are_dropped_row_by_row(spark, stage):
+    rows = [(None, prose(1)), (None, prose(2)), (7, prose(3)), (7, prose(3)), (8, prose(4)), (8, prose(5)), (None, prose(6)), (9, prose(6)), (5, prose(6))]
+    got = stage(spark, spark.createDataFrame([(i, t, None, "s", None, "x") for i, t in rows], DOCS), "")
+    assert got.columns == [x.split()[0] for x in DOCS.split(", ")]
+    want = {(None, prose(1)), (None, prose(2)), (7, prose(3)), (8, prose(4)), (8, prose(5)), (5, prose(6))}
+    assert got.count() == len(want) and {(r.doc_id, r.text) for r in got.collect()} == want
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     seen, want = set(), {}
     for i, t in sorted(texts.items()):
