@@ -9,11 +9,19 @@ weighted shingles. A shingle stops as soon as its next point would come after
 the last register was taken, so most send one point only.
 
 Registers are banded; documents that share a band are candidates. Pairs within
-a band are never listed. Instead, each band elects ``LEADERS`` members that share
-most with others (in a group of edited copies, the text they were made from), and
-every member is compared with them on all its shingles. Two alike documents meet
-in about seven bands, with a leader between them in each. Classes are the connected components of pairs with
-a similarity of at least ``threshold``.
+a band are not listed at first. Instead, each band elects ``LEADERS`` members that
+share most with others (in a group of edited copies, the text they were made from),
+and every member is compared with them on all its shingles. That settles most bands:
+their members are then in one class.
+
+Members of the other bands are joined by their rarest shingles. Let P and Q be the
+shares of two documents' weight that lies on common shingles. Their similarity is at
+most min(P, Q), and at most the mean of P / (2 - P) and Q / (2 - Q). So with a
+similarity of t, both shares are at least t and one is at least 2t / (1 + t). With
+all shingles in one order, the first common one then comes within the first 1 - t of
+one document's weight and the first (1 - t) / (1 + t) of the other's. Only such
+pairs from different classes are compared, and none that is alike is missed. Classes
+are the connected components of pairs with a similarity of at least ``threshold``.
 
 Texts with equal shingles are one candidate, however many there are. A text
 without words is alone in its class. Rows that repeat an id are judged by their
@@ -25,6 +33,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +44,7 @@ from matchtally.operators.components import connected_components
 
 WORDS, BANDS, ROWS, THRESHOLD, LEADERS = 5, 20, 5, 0.8, 2
 SLOTS, PAGE = 2 ** 26, 2 ** 15  # bits of the bitmap of candidates, and of each of its pages as Spark builds them
+TALLY_BITS, TALLY_PAGE = 18, 2 ** 12  # counters of shingles by their first bits, and how many one row carries
 _draw = np.random.default_rng(20)
 BYTE = _draw.integers(1, 2 ** 64, 256, np.uint64)
 PLACE = _draw.integers(1, 2 ** 63, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -164,6 +174,61 @@ def _compare(threshold: float):
     return compare
 
 
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's documents fall on each counter, by page."""
+    total = np.zeros(2 ** TALLY_BITS, np.int64)
+    for batch in slices(batches):
+        for values in batch["shingles"].to_pylist():
+            np.add.at(total, np.frombuffer(values, "<u4") >> (32 - TALLY_BITS), 1)
+    pages = [(n, page.tobytes()) for n, page in enumerate(total.reshape(-1, TALLY_PAGE)) if page.any()]
+    if pages:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pages), (pa.int32(), pa.binary()))], ["page", "tally"])
+
+
+def _add_tallies(rows: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"page": rows.page[:1], "tally": [sum(np.frombuffer(x, np.int64) for x in rows.tally).tobytes()]})
+
+
+def _rarest(tally: Broadcast, threshold: float):
+    """The first shingles of each document, rare ones first; ``early`` marks those within the smaller share of its weight."""
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            out = []
+            for values, counts in zip(batch["shingles"].to_pylist(), batch["counts"].to_pylist()):
+                value, mass = _weighted(values, counts)
+                order = np.lexsort((value, tally.value[value >> (32 - TALLY_BITS)]))
+                before = (np.cumsum(mass[order]) - mass[order]) / mass.sum()
+                # A little more than the exact share makes up for rounding.
+                out.append((value[order].astype(np.int64)[before <= 1 - threshold + 1e-9], before[before <= 1 - threshold + 1e-9] <= (1 - threshold) / (1 + threshold) + 1e-9))
+            row = np.repeat(np.arange(len(out)), [len(x) for x, _ in out])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([x for x, _ in out])), batch["node"].take(pa.array(row)), batch["class"].take(pa.array(row)),
+                                              pa.array(np.concatenate([x for _, x in out]))], ["shingle", "node", "class", "early"])
+    return rarest
+
+
+def _unsettled_pairs(members: DataFrame, sets: DataFrame, classes: DataFrame | None, threshold: float) -> DataFrame:
+    """Pairs ``u, v`` of different classes that may be alike, among members of bands that the leaders left in several classes."""
+    known = members.select("band", "node")
+    known = known.withColumn("class", F.col("node")) if classes is None else known.join(classes, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
+    known = staged(known, "band-classes")
+    split = known.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("n > 2 AND low != high")
+    nodes = known.join(split, "band", "left_semi").select("node", "class").distinct()
+    open_ = staged(sets.join(nodes, F.col("doc_id") == F.col("node")).select("node", "class", "shingles", "counts"), "unsettled")
+    tally = np.zeros((2 ** TALLY_BITS // TALLY_PAGE, TALLY_PAGE), np.int64)
+    for page, found in open_.select("shingles").mapInArrow(_tally, "page int, tally binary").groupBy("page").applyInPandas(_add_tallies, "page int, tally binary").collect():
+        tally[page] = np.frombuffer(found, np.int64)
+    marked = open_.sparkSession.sparkContext.broadcast(tally.ravel())
+    rare = staged(open_.mapInArrow(_rarest(marked, threshold), "shingle long, node long, class long, early boolean"), "rare-shingles")
+    # Classes meet first, so the members of a large class are never paired with each other.
+    groups = rare.groupBy("shingle", "class").agg(F.max("early").alias("early"))
+    meet = (groups.where("early").select("shingle", "class")
+            .join(groups.select("shingle", F.col("class").alias("other")), "shingle").where("class != other"))
+    left = rare.where("early").select("shingle", "class", F.col("node").alias("a"))
+    right = rare.select("shingle", F.col("class").alias("other"), F.col("node").alias("b"))
+    return (meet.join(left, ["shingle", "class"]).join(right, ["shingle", "other"])
+            .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, class_id, kept`` for every document; a class is named by its smallest id, which stays."""
     rows = ids_and_text(docs, id_col, text_col)
@@ -183,8 +248,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     leaders = members.groupBy("band", share).agg(F.max_by("node", F.struct("centre", -F.col("node"))).alias("leader")).select("band", "leader")
     pairs = (members.join(leaders, "band").where("node != leader")
              .select(F.greatest("node", "leader").alias("u"), F.least("node", "leader").alias("v")).distinct())
-    links = staged(pairs.join(side("u", "a"), "u").join(side("v", "b"), "v").mapInArrow(_compare(threshold), "u long, v long"), "links")
+    alike = lambda pairs: staged(pairs.join(side("u", "a"), "u").join(side("v", "b"), "v").mapInArrow(_compare(threshold), "u long, v long"), "links")
+    links = alike(pairs)
     classes = None if links.isEmpty() else connected_components(links)
+    more = alike(_unsettled_pairs(members, sets, classes, threshold))
+    if not more.isEmpty():
+        classes = connected_components(links.unionByName(more))
     named = bags if classes is None else bags.join(classes, "node", "left").select("bag", F.coalesce("component", "node").alias("node"))
     found = signed.select("doc_id", "bag").join(named, "bag", "left").select("doc_id", F.coalesce("node", "doc_id").alias("class_id"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))

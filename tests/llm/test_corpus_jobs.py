@@ -63,6 +63,21 @@ def test_near_copies_join_edited_texts_only(docs):
     assert found[15] == 15 and found[16] == 16 and found[0] == 0 and found[1] == 1
 
 
+def test_near_copies_meet_within_a_large_family(spark):
+    # 300 texts fill in one template and are not alike enough; pairs of them share more.
+    words, texts = prose(1, 800).split(), []
+    for i in range(150):
+        own = prose(1000 + i, 140).split()
+        texts += [" ".join(words + own), " ".join(words + own[:70] + prose(5000 + i, 70).split())]
+    sets = []
+    for text in texts:
+        _, value, count = near_dedup.shingles([text])
+        sets.append((value, near_dedup.weight(count)))
+    assert near_dedup.similarity(sets[0], sets[2]) < 0.8 < near_dedup.similarity(sets[0], sets[1])
+    found = {r.doc_id: r.class_id for r in near_dedup.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i: i - i % 2 for i in range(300)}
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
 def test_copies_are_dropped_row_by_row(spark, stage):
     rows = [(None, prose(1)), (None, prose(2)), (7, prose(3)), (7, prose(3)), (8, prose(4)), (8, prose(5)), (None, prose(6)), (9, prose(6)), (5, prose(6))]
