@@ -45,6 +45,7 @@ from matchtally.operators.components import connected_components
 WORDS, BANDS, ROWS, THRESHOLD, LEADERS = 5, 20, 5, 0.8, 2
 SLOTS, PAGE = 2 ** 26, 2 ** 15  # bits of the bitmap of candidates, and of each of its pages as Spark builds them
 TALLY_BITS, TALLY_PAGE = 18, 2 ** 12  # counters of shingles by their first bits, and how many one row carries
+ODD = ("odd_0", "odd_1", "odd_2", "odd_3")  # 256 counters of a document's shingles, a bit each
 _draw = np.random.default_rng(20)
 BYTE = _draw.integers(1, 2 ** 64, 256, np.uint64)
 PLACE = _draw.integers(1, 2 ** 63, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -193,19 +194,32 @@ def _rarest(tally: Broadcast, threshold: float):
     """The first shingles of each document, rare ones first; ``early`` marks those within the smaller share of its weight."""
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            out = []
+            out, odd, total = [], [], []
             for values, counts in zip(batch["shingles"].to_pylist(), batch["counts"].to_pylist()):
                 value, mass = _weighted(values, counts)
+                odd.append(np.packbits(np.bincount(value & 255, minlength=256).astype(np.uint8) & 1).view(np.int64))
+                total.append(mass.sum())
                 order = np.lexsort((value, tally.value[value >> (32 - TALLY_BITS)]))
                 before = (np.cumsum(mass[order]) - mass[order]) / mass.sum()
                 # A little more than the exact share makes up for rounding.
                 out.append((value[order].astype(np.int64)[before <= 1 - threshold + 1e-9], before[before <= 1 - threshold + 1e-9] <= (1 - threshold) / (1 + threshold) + 1e-9))
             row = np.repeat(np.arange(len(out)), [len(x) for x, _ in out])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([x for x, _ in out])), batch["node"].take(pa.array(row)), batch["class"].take(pa.array(row)),
-                                              pa.array(np.concatenate([x for _, x in out]))], ["shingle", "node", "class", "early"])
+                                              pa.array(np.concatenate([x for _, x in out])), pa.array(np.array(total)[row]), *(pa.array(c[row]) for c in np.array(odd).T)],
+                                             ["shingle", "node", "class", "early", "weight", *ODD])
     return rarest
 
 
+def _may_be_alike(threshold: float) -> Column:
+    """Whether the shingles that only one of ``l`` and ``r`` has can be few enough.
+
+    There are at least as many as counters, shingles by their last bits, that are odd in one document only.
+    """
+    apart = sum((F.bit_count(F.col(f"l.{c}").bitwiseXOR(F.col(f"r.{c}"))) for c in ODD), F.lit(0))
+    more, less = F.greatest("l.weight", "r.weight"), F.least("l.weight", "r.weight")
+    return apart <= (1 - threshold) * more + (1 - threshold) / (1 + threshold) * less + F.lit(1e-6)
+
+
 def _unsettled_pairs(members: DataFrame, sets: DataFrame, classes: DataFrame | None, threshold: float) -> DataFrame:
     """Pairs ``u, v`` of different classes that may be alike, among members of bands that the leaders left in several classes."""
     known = members.select("band", "node")
@@ -218,15 +232,15 @@ def _unsettled_pairs(members: DataFrame, sets: DataFrame, classes: DataFrame | N
     for page, found in open_.select("shingles").mapInArrow(_tally, "page int, tally binary").groupBy("page").applyInPandas(_add_tallies, "page int, tally binary").collect():
         tally[page] = np.frombuffer(found, np.int64)
     marked = open_.sparkSession.sparkContext.broadcast(tally.ravel())
-    rare = staged(open_.mapInArrow(_rarest(marked, threshold), "shingle long, node long, class long, early boolean"), "rare-shingles")
+    rare = staged(open_.mapInArrow(_rarest(marked, threshold), "shingle long, node long, class long, early boolean, weight double, " + ", ".join(f"{c} long" for c in ODD)), "rare-shingles")
     # Classes meet first, so the members of a large class are never paired with each other.
     groups = rare.groupBy("shingle", "class").agg(F.max("early").alias("early"))
     meet = (groups.where("early").select("shingle", "class")
             .join(groups.select("shingle", F.col("class").alias("other")), "shingle").where("class != other"))
-    left = rare.where("early").select("shingle", "class", F.col("node").alias("a"))
-    right = rare.select("shingle", F.col("class").alias("other"), F.col("node").alias("b"))
-    return (meet.join(left, ["shingle", "class"]).join(right, ["shingle", "other"])
-            .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    left = meet.join(rare.where("early"), ["shingle", "class"]).alias("l")
+    same = (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.other") == F.col("r.class"))
+    return (left.join(rare.alias("r"), same & _may_be_alike(threshold))
+            .select(F.greatest("l.node", "r.node").alias("u"), F.least("l.node", "r.node").alias("v")).distinct())
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
