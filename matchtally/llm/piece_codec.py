@@ -229,14 +229,15 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     rows = ids_and_text(docs, id_col, text_col)
     giant = F.coalesce(F.length("text") > chunk, F.lit(False))
     short = rows.where(~giant).mapInArrow(_direct(model), "doc_id long, ids array<int>")
-    # The digest of a text stands for its row, as ids may repeat.
-    cut = staged(rows.where(giant).withColumn("row", F.concat_ws("/", "doc_id", F.sha1(F.col("text").cast("binary")))).dropDuplicates(["row"])
+    # Each distinct text is encoded once, under its digest, and its ids go to all rows that hold it.
+    named = rows.where(giant).withColumn("row", F.sha2(F.col("text").cast("binary"), 256))
+    cut = staged(named.dropDuplicates(["row"])
                  .mapInArrow(_chunks(model, chunk), "doc_id long, row string, chunk long, text string, begin long, end long, last boolean"), "chunks")
     cut = cut.repartition("row", "chunk")
     states = cut.mapInArrow(_matrices(model), "row string, chunk long, height int, weights binary").groupBy("row").applyInPandas(_combine, "row string, chunk long, enter int, leave int")
     traced = cut.join(states, ["row", "chunk"]).mapInArrow(_trace(model), "doc_id long, row string, chunk long, ids array<int>")
-    whole = (traced.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
-             .select("doc_id", F.flatten("parts.ids").alias("ids")))
+    whole = (traced.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
+             .join(named.select("doc_id", "row"), "row").select("doc_id", F.flatten("parts.ids").alias("ids")))
     return short.unionByName(whole)
 
 

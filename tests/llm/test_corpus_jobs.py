@@ -165,6 +165,14 @@ def test_chunked_piece_ids_equal_the_library(docs, texts):
     assert got == {i: encode(t or "") for i, t in texts.items()}
 
 
+def test_repeated_long_texts_keep_all_their_rows(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (None, prose(1)), (3, "short"), (3, "short")]
+    got = piece_codec.encode_documents(spark.createDataFrame(rows, "doc_id long, text string"), model, chunk=40).collect()
+    encode = piece_codec.lattice(model).processor.encode
+    assert sorted((str(r.doc_id), r.ids) for r in got) == sorted((str(i), encode(t)) for i, t in rows)
+
+
 def test_nearest_vectors_equal_brute_force_on_few_rows(spark):
     x = np.random.default_rng(3).normal(size=(60, 8)).round(3)
     x[7] = x[8] = x[9]
