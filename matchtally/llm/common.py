@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchtally.operators.sequence import join_null_safe, scan
 from matchtally.session import checkpoint_root, run_folder
 
 BATCH_ROWS = 1000
@@ -56,3 +57,15 @@ def ids_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns an operator reads, under fixed names."""
     small_batches(docs.sparkSession)
     return docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+
+
+def placed(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``df`` with each row's ``place`` in its group (from 0), the group's ``members`` and its ``start``.
+
+    Groups follow each other by ``group``, null first; ``start`` is where the group begins
+    among all rows. One global sort numbers the rows, so a hot group is spread over many
+    tasks. Rows that tie in ``order`` take any of their places.
+    """
+    numbered = scan(df, [F.col(group).asc_nulls_first(), *order], carry=[], position="_at")
+    groups = numbered.groupBy(group).agg((F.min("_at") - 1).alias("start"), F.count(F.lit(1)).alias("members"))
+    return join_null_safe(numbered, groups, [group]).withColumn("place", F.col("_at") - 1 - F.col("start")).drop("_at")
