@@ -1,15 +1,16 @@
 """Find fixed phrases: words that occur together far more often than by chance.
 
-Texts become blocks of numbers: a block holds one number per position, and its distinct
-items (words at first) with their counts. Spark sums the counts over all blocks, keeps the
-frequent items and ranks them by frequency. Each block then gets the ranks of its own items
-back and counts which frequent items follow each other. Pairs are counted in tiles of the
-rank-by-rank table: a crowded tile by direct addressing with ``bincount``, all thinly filled
-tiles together as sorted coordinates. Frequent pairs are the items of the next round, so a
-phrase of five words is a pair of overlapping phrases of four.
-
-No dictionary is ever sent to all tasks: a block asks only for the items it holds, so its
-share stays the same however many phrases the corpus has.
+Texts become blocks of numbers, one number per position. Spark sums the counts of a block's
+distinct words over all blocks, keeps the frequent words and ranks them by frequency. Each
+block then gets the ranks of its own words back and counts which frequent words follow each
+other. Pairs are counted in tiles of the rank-by-rank table: a crowded tile by direct
+addressing with ``bincount``, all thinly filled tiles together as sorted coordinates.
+
+A block sends its pairs, sorted and packed, to the tasks that own them. An owner adds up its
+pairs, keeps the frequent ones, ranks them and answers every block that asked. Frequent pairs
+are the items of the next round, so a phrase of five words is a pair of overlapping phrases
+of four. No dictionary is ever sent to all tasks: a block asks only for the pairs it holds,
+and the number of owners grows with the number of words.
 
 * null and empty texts hold no words; a null language counts as ``und``;
 * phrases never run across the end of a piece or a text;
@@ -44,24 +45,45 @@ CROWDED = 8
 BREAK = b"."
 # Lower-case A-Z, a full stop for whatever ends a piece, a space for a tab.
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
-# A block is one row with the numbers of all its positions, and one row for each distinct item.
-BLOCK = [("block", pa.int64()), ("lang", pa.string()), ("codes", pa.binary()), ("at", pa.int64()), ("count", pa.int64())]
-WORDS = pa.schema([*BLOCK, ("word", pa.string())])
-PAIRS = pa.schema([*BLOCK, ("left", pa.int64()), ("right", pa.int64())])
+# A block is one row with the numbers of all its positions, and rows with its distinct items:
+# one for each word, or one for all pairs that have the same owner, which ``base`` numbers from.
+CODES = [("block", pa.int64()), ("lang", pa.string()), ("codes", pa.binary())]
+WORDS = pa.schema([*CODES, ("base", pa.int64()), ("count", pa.int64()), ("word", pa.string())])
+PAIRS = pa.schema([*CODES, ("base", pa.int64()), ("owner", pa.int64()), ("owners", pa.int64()), ("left", pa.binary()), ("right", pa.binary()), ("count", pa.binary())])
+# What an owner gives out: its frequent pairs, and for each block the ranks of those it holds.
+SETTLED = pa.schema([("lang", pa.string()), ("left", pa.int64()), ("right", pa.int64()), ("f", pa.int64()), ("place", pa.int64()),
+                     ("block", pa.int64()), ("ats", pa.binary()), ("places", pa.binary())])
+# Words of a language for each owner of its pairs.
+OWNED_WORDS = 1 << 21
 # Words of a long text are split off in stretches of about this many bytes.
 STRETCH = 1 << 22
 # Item rows handed to Spark at a time.
 ITEM_ROWS = 100_000
 
 
-def _block_rows(schema: pa.Schema, block: int, lang: str, codes: np.ndarray, counts: np.ndarray, keys: list[pa.Array]) -> Iterator[pa.RecordBatch]:
-    blank = [pa.nulls(1, field.type) for field in list(schema)[3:]]
-    yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([lang]), pa.array([codes.tobytes()], pa.binary()), *blank], schema=schema)
-    size = len(counts)
-    same = [pa.array(np.full(size, block)), pa.repeat(lang, size), pa.nulls(size, pa.binary())]
-    items = pa.RecordBatch.from_arrays([*same, pa.array(np.arange(size)), pa.array(counts, pa.int64()), *keys], schema=schema)
-    for start in range(0, size, ITEM_ROWS):
-        yield items.slice(start, ITEM_ROWS)
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0, in as few bytes each as the largest needs."""
+    width = np.min_scalar_type(int(values.max(initial=0))).itemsize
+    return bytes([width]) + values.astype(f"u{width}").tobytes()
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    data = packed.as_py()
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+
+
+def _rows(schema: pa.Schema, size: int, **columns) -> pa.RecordBatch:
+    """``size`` rows of ``schema``; a column is an array or one value, and null if not given."""
+    arrays = []
+    for field in schema:
+        value = columns.get(field.name)
+        if value is None:
+            arrays.append(pa.nulls(size, field.type))
+        elif isinstance(value, np.ndarray | list):
+            arrays.append(pa.array(value, field.type))
+        else:
+            arrays.append(value if isinstance(value, pa.Array) else pa.repeat(pa.scalar(value, field.type), size))
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
 def _block_ids() -> Iterator[int]:
@@ -95,7 +117,10 @@ class _Block:
         codes = np.concatenate(self.parts)
         counts = np.bincount(codes, minlength=len(self.numbers))[1:]
         words = pa.array(list(self.numbers)[1:], pa.binary()).view(pa.string())
-        return _block_rows(WORDS, block, lang, codes - 1, counts, [words])
+        yield _rows(WORDS, 1, block=block, lang=lang, codes=(codes - 1).tobytes())
+        items = _rows(WORDS, len(words), block=block, lang=lang, base=np.arange(len(words)), count=counts, word=words)
+        for start in range(0, len(words), ITEM_ROWS):
+            yield items.slice(start, ITEM_ROWS)
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,20 +183,63 @@ def next_block(codes: np.ndarray, at: np.ndarray, ranks: np.ndarray) -> tuple[np
     return ranks[keys // max(len(order), 1)], ranks[keys % max(len(order), 1)], counts, codes
 
 
+def _owner(left: np.ndarray, right: np.ndarray, owners: int) -> np.ndarray:
+    mixed = left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + right.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return ((mixed >> np.uint64(33)) % np.uint64(owners)).astype(np.int64)
+
+
 def _pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of the next round from this round's, with the ranks of their frequent items."""
     ids = _block_ids()
     for batch in batches:
-        for lang, codes, answers in zip(batch["lang"].to_pylist(), batch["codes"], batch["answers"]):
-            at, ranks = (answers.values.field(name).to_numpy() for name in ("at", "place"))
+        for lang, owners, codes, ats, places in zip(batch["lang"].to_pylist(), batch["owners"].to_pylist(), batch["codes"], batch["ats"], batch["places"]):
+            if pa.types.is_binary(ats.type.value_type):
+                at, ranks = (np.concatenate([unpack(part) for part in parts.values]) for parts in (ats, places))
+            else:
+                at, ranks = ats.values.to_numpy(), places.values.to_numpy()
             left, right, counts, codes = next_block(np.frombuffer(codes.as_buffer(), np.int32), at, ranks)
-            yield from _block_rows(PAIRS, next(ids), lang, codes, counts, [pa.array(left), pa.array(right)])
-
-
-def _frequent(listed: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Items of all blocks together that occur ``least`` times, ranked by frequency within their language."""
-    totals = listed.groupBy("lang", *keys).agg(F.sum("count").alias("f")).where(F.col("f") >= least)
-    order = totals.withColumn("rarity", -F.col("f"))
-    return staged(placed(order, "lang", ["rarity", *keys]).select("lang", *keys, "f", F.col("place")), "phrase-items")
+            owner = _owner(left, right, owners)
+            order = np.lexsort((right, left, owner))
+            number = np.append(np.argsort(order), -1).astype(np.int32)
+            block = next(ids)
+            yield _rows(PAIRS, 1, block=block, lang=lang, codes=number[codes].tobytes())
+            left, right, counts, owner = left[order], right[order], counts[order], owner[order]
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            parts = list(zip(starts, [*starts[1:], len(owner)]))
+            yield _rows(PAIRS, len(parts), block=block, lang=lang, base=starts, owner=owner[starts], owners=owners,
+                        left=[pack(np.diff(left[a:b], prepend=0)) for a, b in parts], right=[pack(right[a:b]) for a, b in parts],
+                        count=[pack(counts[a:b]) for a, b in parts])
+
+
+def _settle(asked: pa.Table, least: int) -> pa.Table:
+    """Add up the pairs of one owner; its frequent ones, and the answers to the blocks that hold them."""
+    lang, owner, owners = (asked[name][0].as_py() for name in ("lang", "owner", "owners"))
+    lefts = [np.cumsum(unpack(part)) for part in asked["left"]]
+    left, right, counts = np.concatenate(lefts), *(np.concatenate([unpack(part) for part in asked[name]]) for name in ("right", "count"))
+    known, row = np.unique(left, return_inverse=True)
+    width = int(right.max()) + 1
+    cells, pair_of = np.unique(row * width + right, return_inverse=True)
+    f = np.bincount(pair_of, counts).astype(np.int64)
+    frequent = np.flatnonzero(f >= least)
+    frequent = frequent[np.argsort(-f[frequent], kind="stable")]
+    # Owners take turns, so places follow frequency over all of them, near enough for the tiles.
+    place = np.full(len(cells), -1)
+    place[frequent] = np.arange(len(frequent)) * owners + owner
+    pairs = _rows(SETTLED, len(frequent), lang=lang, left=known[cells[frequent] // width], right=cells[frequent] % width, f=f[frequent], place=place[frequent])
+    ats, places, blocks, start = [], [], [], 0
+    for block, base, part in zip(asked["block"].to_pylist(), asked["base"].to_pylist(), lefts):
+        ranks = place[pair_of[start:start + len(part)]]
+        at = np.flatnonzero(ranks >= 0)
+        start += len(part)
+        if len(at):
+            blocks.append(block), ats.append(pack(at + base)), places.append(pack(ranks[at]))
+    return pa.Table.from_batches([pairs, _rows(SETTLED, len(blocks), lang=lang, block=blocks, ats=ats, places=places)])
+
+
+def _ranked_words(listed: DataFrame, least: int) -> DataFrame:
+    """Words that occur ``least`` times, ranked by frequency within their language."""
+    totals = listed.groupBy("lang", "word").agg(F.sum("count").alias("f")).where(F.col("f") >= least)
+    return staged(placed(totals.withColumn("rarity", -F.col("f")), "lang", ["rarity", "word"]).select("lang", "word", "f", "place"), "phrase-words")
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -180,37 +248,38 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     The phrases are ``lang, words, f, inner``: ``inner`` says that a phrase one word longer
     and just as frequent holds it.
     """
-    spark = docs.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
+    def settle(asked: pa.Table) -> pa.Table:
+        return _settle(asked, least)
+
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = staged(texts.mapInArrow(_word_blocks, from_arrow_schema(WORDS)), "phrase-blocks")
-    keys, phrases, shorter, totals = ["word"], [], None, None
-    for length in range(1, longest + 1):
-        listed = blocks.where("at IS NOT NULL").drop("codes")
-        if totals is None:
-            totals = staged(listed.groupBy("lang").agg(F.sum("count").alias("n")), "phrase-words")
-        items = _frequent(listed, keys, least)
-        if shorter is None:
-            found = items.select("lang", "place", F.array("word").alias("words"), "f")
-        else:
-            head = shorter.select("lang", F.col("place").alias("left"), "words")
-            tail = shorter.select("lang", F.col("place").alias("right"), F.element_at("words", -1).alias("last"))
-            found = items.join(head, ["lang", "left"]).join(tail, ["lang", "right"]).select(
-                "lang", "place", F.concat("words", F.array("last")).alias("words"), "f")
-            found = staged(found, "phrases")
-            around = items.select("lang", F.explode(F.array("left", "right")).alias("place"), F.col("f").alias("outer"))
-            around = around.groupBy("lang", "place").agg(F.max("outer").alias("outer"))
-            phrases.append(shorter.join(around, ["lang", "place"], "left").withColumn("inner", F.coalesce(F.col("outer") >= F.col("f"), F.lit(False))))
-        shorter = found
-        if length < longest:
-            answers = listed.join(items.drop("f"), ["lang", *keys]).groupBy("block").agg(F.collect_list(F.struct("at", "place")).alias("answers"))
-            asked = blocks.where("codes IS NOT NULL").select("block", "lang", "codes").join(answers, "block").select("lang", "codes", "answers")
-            blocks = staged(asked.mapInArrow(_pair_blocks, from_arrow_schema(PAIRS)), "phrase-blocks")
-            keys = ["left", "right"]
-    phrases.append(shorter.withColumn("inner", F.lit(False)))
-    out = phrases[0].select("lang", "words", "f", "inner")
-    for more in phrases[1:]:
-        out = out.unionByName(more.select("lang", "words", "f", "inner"))
+    listed = blocks.where("word IS NOT NULL").drop("codes")
+    totals = staged(listed.groupBy("lang").agg(F.sum("count").alias("n")), "phrase-totals")
+    owners = totals.select("lang", F.expr(f"1 + n div {OWNED_WORDS}").alias("owners"))
+    words = _ranked_words(listed, least)
+    answers = listed.join(words, ["lang", "word"]).select("block", F.col("base").alias("ats"), F.col("place").alias("places"))
+    shorter = words.select("lang", "place", F.array("word").alias("words"), "f")
+    levels = []
+    for _ in range(1, longest):
+        got = answers.groupBy("block").agg(F.collect_list(F.struct("ats", "places")).alias("both"))
+        asked = blocks.where("codes IS NOT NULL").select("block", "lang", "codes").join(got, "block").join(owners, "lang")
+        asked = asked.select("lang", "owners", "codes", "both.ats", "both.places")
+        blocks = staged(asked.mapInArrow(_pair_blocks, from_arrow_schema(PAIRS)), "phrase-blocks")
+        requests = blocks.where("owner IS NOT NULL").drop("codes")
+        settled = staged(requests.groupBy("lang", "owner").applyInArrow(settle, from_arrow_schema(SETTLED)), "phrase-pairs")
+        answers = settled.where("block IS NOT NULL").select("block", "ats", "places")
+        pairs = settled.where("block IS NULL").select("lang", "left", "right", "f", "place")
+        head = shorter.select("lang", F.col("place").alias("left"), "words")
+        tail = shorter.select("lang", F.col("place").alias("right"), F.element_at("words", -1).alias("last"))
+        found = pairs.join(head, ["lang", "left"]).join(tail, ["lang", "right"]).select("lang", "place", F.concat("words", F.array("last")).alias("words"), "f")
+        around = pairs.select("lang", F.explode(F.array("left", "right")).alias("place"), F.col("f").alias("outer"))
+        around = around.groupBy("lang", "place").agg(F.max("outer").alias("outer"))
+        levels.append(shorter.join(around, ["lang", "place"], "left").withColumn("inner", F.coalesce(F.col("outer") >= F.col("f"), F.lit(False))))
+        shorter = staged(found, "phrases")
+    out = shorter.withColumn("inner", F.lit(False)).select("lang", "words", "f", "inner")
+    for level in levels:
+        out = out.unionByName(level.select("lang", "words", "f", "inner"))
     return staged(out, "phrases"), totals
 
 
