@@ -216,15 +216,22 @@ def to_aggregate_layout(df: DataFrame) -> DataFrame:
     )
 
 
-def all_daily_aggregates(processed: DataFrame) -> DataFrame:
-    """All three aggregates for every day of the processed table, in the aggregate layout."""
+def all_daily_aggregates(processed: DataFrame, days: list | None = None) -> DataFrame:
+    """All three aggregates for every day of the processed table, or for ``days``, in the aggregate layout."""
     rows = daily_rows(processed)
-    parts = [character_counters(rows), move_counters(rows), pair_counters(rows)]
-    out = None
-    for part in parts:
-        part = to_aggregate_layout(with_day_time(part))
-        out = part if out is None else out.unionByName(part)
-    return out
+    if days is not None:
+        rows = rows.where(F.col(DAY).isin(days))
+    return _all_kinds(rows)
+
+
+def day_aggregates(processed: DataFrame, day) -> DataFrame:
+    """All three aggregates of one day, in the aggregate layout."""
+    return _all_kinds(daily_rows(processed, day=day))
+
+
+def _all_kinds(rows: DataFrame) -> DataFrame:
+    kinds = [to_aggregate_layout(with_day_time(counters(rows))) for counters in (character_counters, move_counters, pair_counters)]
+    return kinds[0].unionByName(kinds[1]).unionByName(kinds[2])
 
 
 def presence(first_picked: Column, second_picked: Column, banned: Column) -> Column:

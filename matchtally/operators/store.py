@@ -111,3 +111,20 @@ def upsert(spark: SparkSession, table_path: str, new_rows: DataFrame, stage_path
 
 
 PROCESSED_COLUMNS = [f.name for f in PROCESSED.fields]
+
+
+def replace_days(spark: SparkSession, table_path: str, rows: DataFrame, days: list, stage_path: str) -> None:
+    """Make ``rows`` all that the table holds for ``days``; other days stay as they are.
+
+    ``rows`` may read the table itself: they are staged first. A partition that lost all its
+    rows is written empty.
+    """
+    schema = rows.schema
+    held = spark.read.schema(schema).parquet(table_path).where(F.col("day").isin(days)).select(*PARTITIONS).distinct().collect()
+    write_table(rows, stage_path, replace_all=True)
+    staged = spark.read.schema(schema).parquet(stage_path)
+    kept = set(staged.select(*PARTITIONS).distinct().collect())
+    write_table(staged, table_path)
+    for measure_name, day in set(held) - kept:
+        folder = f"{table_path}/measure_name={measure_name}/day={day}"
+        staged.drop(*PARTITIONS).where(F.lit(False)).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)

@@ -13,7 +13,7 @@ from matchtally.operators import stats, store
 from matchtally.plans.params import latest_match_day, match_day_range
 from matchtally.schemas import AGGREGATE
 from matchtally.session import prepare, run_folder
-from matchtally.sources.tables import read_processed
+from matchtally.sources.tables import read_aggregates, read_processed
 
 AGGREGATE_KEY = ["namespace", "time", "measure_name", "pokemon", "pokemon2", "move1", "move2"]
 
@@ -76,3 +76,22 @@ def run_character_stats_range(spark: SparkSession, root: str, first_day=None, la
         "namespace", "pokemon", "time", F.lit(as_date(last_day)).alias("last_day"), "measure_name",
         *stats.CHARACTER_COUNTERS,
     )
+
+
+def run_merge_daily_statistics(spark: SparkSession, root: str, day=None, store_path: str | None = None) -> DataFrame:
+    """The stored aggregate table after one day's three statistics were merged into it.
+
+    A computed row replaces every stored row of its key. Stored rows whose key was not
+    computed stay, repeated ones too. Without ``store_path`` the aggregate table under
+    ``root`` is first copied to a new store.
+    """
+    processed = _processed(spark, root)
+    day = day or latest_match_day(processed)
+    if store_path is None:
+        store_path = run_folder(spark, "aggregates")
+        store.write_table(store.with_day(read_aggregates(spark, root)), store_path)
+    stage = run_folder(spark, "aggregate-stage")
+    stats.day_aggregates(processed, day).write.parquet(f"{stage}/computed")
+    computed = spark.read.schema(AGGREGATE).parquet(f"{stage}/computed")
+    store.merge_into(spark, store_path, computed, f"{stage}/merged", AGGREGATE_KEY, AGGREGATE.names)
+    return spark.read.schema(store.with_day(computed).schema).parquet(store_path).select(*AGGREGATE.names)

@@ -122,6 +122,7 @@ TABLES = {
     "report_payloads": PAYLOADS,
     "origin_reports": ORIGIN,
     "processed_records": PROCESSED,
+    "league_records": PROCESSED,
     "aggregate_records": AGGREGATE,
     "export_columns": EXPORT_COLUMNS,
 }

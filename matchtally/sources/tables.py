@@ -46,6 +46,10 @@ def read_processed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "processed_records")
 
 
+def read_league(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "league_records")
+
+
 def read_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "aggregate_records")
 

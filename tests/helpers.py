@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["report_payloads", "origin_reports", "processed_records", "aggregate_records", "export_columns"]
+TABLES = ["report_payloads", "origin_reports", "processed_records", "league_records", "aggregate_records", "export_columns"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:
