@@ -1,16 +1,15 @@
 """Find fixed phrases: words that occur together far more often than by chance.
 
-Texts become blocks of numbers, one number per position. Spark sums the counts of a block's
-distinct words over all blocks, keeps the frequent words and ranks them by frequency. Each
-block then gets the ranks of its own words back and counts which frequent words follow each
-other. Pairs are counted in tiles of the rank-by-rank table: a crowded tile by direct
-addressing with ``bincount``, all thinly filled tiles together as sorted coordinates.
-
-A block sends its pairs, sorted and packed, to the tasks that own them. An owner adds up its
-pairs, keeps the frequent ones, ranks them and answers every block that asked. Frequent pairs
-are the items of the next round, so a phrase of five words is a pair of overlapping phrases
-of four. No dictionary is ever sent to all tasks: a block asks only for the pairs it holds,
-and the number of owners grows with the number of words.
+Texts become blocks of numbers, one number per position. A block sends its distinct items
+(words at first) with their counts, packed, to the tasks that own them. An owner adds up its
+items, keeps the frequent ones, ranks them by frequency and answers every block that asked.
+With those ranks a block counts which frequent items follow each other. Pairs are counted in
+tiles of the rank-by-rank table: a crowded tile by direct addressing with ``bincount``, all
+thinly filled tiles together as sorted coordinates. Frequent pairs are the items of the next
+round, so a phrase of five words is a pair of overlapping phrases of four.
+
+No dictionary is ever sent to all tasks: a block asks only for the items it holds, and the
+number of owners grows with the texts.
 
 * null and empty texts hold no words; a null language counts as ``und``;
 * phrases never run across the end of a piece or a text;
@@ -21,8 +20,10 @@ and the number of owners grows with the number of words.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchtally.llm.common import placed, read, staged
+from matchtally.llm.common import read, staged
 from matchtally.operators.ranking import top_k
 
 LEAST = 100
@@ -45,31 +46,38 @@ CROWDED = 8
 BREAK = b"."
 # Lower-case A-Z, a full stop for whatever ends a piece, a space for a tab.
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
-# A block is one row with the numbers of all its positions, and rows with its distinct items:
-# one for each word, or one for all pairs that have the same owner, which ``base`` numbers from.
-CODES = [("block", pa.int64()), ("lang", pa.string()), ("codes", pa.binary())]
-WORDS = pa.schema([*CODES, ("base", pa.int64()), ("count", pa.int64()), ("word", pa.string())])
-PAIRS = pa.schema([*CODES, ("base", pa.int64()), ("owner", pa.int64()), ("owners", pa.int64()), ("left", pa.binary()), ("right", pa.binary()), ("count", pa.binary())])
-# What an owner gives out: its frequent pairs, and for each block the ranks of those it holds.
-SETTLED = pa.schema([("lang", pa.string()), ("left", pa.int64()), ("right", pa.int64()), ("f", pa.int64()), ("place", pa.int64()),
+# A block is one row with the numbers of all its positions and how many words they are, and a
+# row for its items of each owner, numbered from ``base``. ``left`` holds words, or the first
+# halves of pairs.
+BLOCKS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("codes", pa.binary()), ("held", pa.int64()), ("base", pa.int64()), ("owner", pa.int64()),
+                    ("left", pa.binary()), ("right", pa.binary()), ("count", pa.binary())])
+# What an owner gives out: its frequent items, and for each block the ranks of those it holds.
+SETTLED = pa.schema([("lang", pa.string()), ("word", pa.string()), ("left", pa.int64()), ("right", pa.int64()), ("f", pa.int64()), ("place", pa.int64()),
                      ("block", pa.int64()), ("ats", pa.binary()), ("places", pa.binary())])
-# Words of a language for each owner of its pairs.
-OWNED_WORDS = 1 << 21
+# Bytes of text for each owner of its items.
+OWNED_BYTES = 1 << 24
 # Words of a long text are split off in stretches of about this many bytes.
 STRETCH = 1 << 22
-# Item rows handed to Spark at a time.
-ITEM_ROWS = 100_000
+
+
+def squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers from 0, in as few bytes each as the largest needs."""
+    """Whole numbers from 0, in as few bytes each as the largest needs, like bytes together."""
     width = np.min_scalar_type(int(values.max(initial=0))).itemsize
-    return bytes([width]) + values.astype(f"u{width}").tobytes()
+    return bytes([width]) + squeeze(values.astype(f"u{width}").view(np.uint8).reshape(-1, width).T.tobytes())
 
 
 def unpack(packed: pa.BinaryScalar) -> np.ndarray:
     data = packed.as_py()
-    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+    planes = np.frombuffer(unsqueeze(data[1:]), np.uint8).reshape(data[0], -1)
+    return np.ascontiguousarray(planes.T).view(f"u{data[0]}").ravel().astype(np.int64)
 
 
 def _rows(schema: pa.Schema, size: int, **columns) -> pa.RecordBatch:
@@ -113,25 +121,38 @@ class _Block:
             start = end
         self.parts.append(np.zeros(1, np.int32))
 
-    def rows(self, block: int, lang: str) -> Iterator[pa.RecordBatch]:
-        codes = np.concatenate(self.parts)
-        counts = np.bincount(codes, minlength=len(self.numbers))[1:]
-        words = pa.array(list(self.numbers)[1:], pa.binary()).view(pa.string())
-        yield _rows(WORDS, 1, block=block, lang=lang, codes=(codes - 1).tobytes())
-        items = _rows(WORDS, len(words), block=block, lang=lang, base=np.arange(len(words)), count=counts, word=words)
-        for start in range(0, len(words), ITEM_ROWS):
-            yield items.slice(start, ITEM_ROWS)
+    def rows(self, block: int, lang: str, owners: int) -> Iterator[pa.RecordBatch]:
+        codes = np.concatenate(self.parts) - 1
+        words = np.array(list(self.numbers)[1:], object)
+        owner = np.fromiter((crc32(word) % owners for word in words), np.int64, len(words))
+        counts = np.bincount(codes[codes >= 0], minlength=len(words))
+
+        def items(order: np.ndarray, parts: list[slice]) -> dict:
+            return {"left": [squeeze(b"\n".join(words[order[part]])) for part in parts]}
+
+        return _block_rows(block, lang, codes, counts, owner, np.argsort(owner, kind="stable"), items)
+
+
+def _block_rows(block: int, lang: str, codes: np.ndarray, counts: np.ndarray, owner: np.ndarray, order: np.ndarray, items: Callable) -> Iterator[pa.RecordBatch]:
+    """The rows of a block whose items are renumbered to stand in ``order``, which keeps those of an owner together."""
+    number = np.full(len(order) + 1, -1)
+    number[order] = np.arange(len(order))
+    yield _rows(BLOCKS, 1, block=block, lang=lang, codes=pack(number[codes] + 1), held=int(counts.sum()))
+    owner, counts = owner[order], counts[order]
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(owner)])]
+    yield _rows(BLOCKS, len(parts), block=block, lang=lang, base=starts, owner=owner[starts], count=[pack(counts[part]) for part in parts], **items(order, parts))
 
 
-def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_blocks(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
     ids, open_blocks = _block_ids(), defaultdict(_Block)
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
             open_blocks[lang].add(text.as_py())
             if open_blocks[lang].size >= BLOCK_WORDS:
-                yield from open_blocks.pop(lang).rows(next(ids), lang)
+                yield from open_blocks.pop(lang).rows(next(ids), lang, owners)
     for lang, block in open_blocks.items():
-        yield from block.rows(next(ids), lang)
+        yield from block.rows(next(ids), lang, owners)
 
 
 def count_tiles(left: np.ndarray, right: np.ndarray, items: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,58 +209,55 @@ def _owner(left: np.ndarray, right: np.ndarray, owners: int) -> np.ndarray:
     return ((mixed >> np.uint64(33)) % np.uint64(owners)).astype(np.int64)
 
 
-def _pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pair_blocks(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
     """Blocks of the next round from this round's, with the ranks of their frequent items."""
     ids = _block_ids()
     for batch in batches:
-        for lang, owners, codes, ats, places in zip(batch["lang"].to_pylist(), batch["owners"].to_pylist(), batch["codes"], batch["ats"], batch["places"]):
-            if pa.types.is_binary(ats.type.value_type):
-                at, ranks = (np.concatenate([unpack(part) for part in parts.values]) for parts in (ats, places))
-            else:
-                at, ranks = ats.values.to_numpy(), places.values.to_numpy()
-            left, right, counts, codes = next_block(np.frombuffer(codes.as_buffer(), np.int32), at, ranks)
+        for lang, codes, answers in zip(batch["lang"].to_pylist(), batch["codes"], batch["answers"]):
+            at, ranks = (np.concatenate([unpack(part) for part in answers.values.field(name)]) for name in ("ats", "places"))
+            left, right, counts, codes = next_block(unpack(codes) - 1, at, ranks)
             owner = _owner(left, right, owners)
-            order = np.lexsort((right, left, owner))
-            number = np.append(np.argsort(order), -1).astype(np.int32)
-            block = next(ids)
-            yield _rows(PAIRS, 1, block=block, lang=lang, codes=number[codes].tobytes())
-            left, right, counts, owner = left[order], right[order], counts[order], owner[order]
-            starts = np.flatnonzero(np.diff(owner, prepend=-1))
-            parts = list(zip(starts, [*starts[1:], len(owner)]))
-            yield _rows(PAIRS, len(parts), block=block, lang=lang, base=starts, owner=owner[starts], owners=owners,
-                        left=[pack(np.diff(left[a:b], prepend=0)) for a, b in parts], right=[pack(right[a:b]) for a, b in parts],
-                        count=[pack(counts[a:b]) for a, b in parts])
-
-
-def _settle(asked: pa.Table, least: int) -> pa.Table:
-    """Add up the pairs of one owner; its frequent ones, and the answers to the blocks that hold them."""
-    lang, owner, owners = (asked[name][0].as_py() for name in ("lang", "owner", "owners"))
-    lefts = [np.cumsum(unpack(part)) for part in asked["left"]]
-    left, right, counts = np.concatenate(lefts), *(np.concatenate([unpack(part) for part in asked[name]]) for name in ("right", "count"))
-    known, row = np.unique(left, return_inverse=True)
-    width = int(right.max()) + 1
-    cells, pair_of = np.unique(row * width + right, return_inverse=True)
-    f = np.bincount(pair_of, counts).astype(np.int64)
+
+            def items(order: np.ndarray, parts: list[slice], left=left, right=right) -> dict:
+                return {"left": [pack(np.diff(left[order[part]], prepend=0)) for part in parts], "right": [pack(right[order[part]]) for part in parts]}
+
+            yield from _block_rows(next(ids), lang, codes, counts, owner, np.lexsort((right, left, owner)), items)
+
+
+def _settle(asked: pa.Table, least: int, owners: int) -> pa.Table:
+    """Add up the items of one owner; its frequent ones, and the answers to the blocks that hold them."""
+    lang, owner = asked["lang"][0].as_py(), asked["owner"][0].as_py()
+    counts = [unpack(part) for part in asked["count"]]
+    if asked["right"].null_count:
+        words = pa.array([word for part in asked["left"] for word in unsqueeze(part.as_py()).split(b"\n")], pa.binary()).dictionary_encode()
+        item_of = words.indices.to_numpy()
+        names = {"word": words.dictionary}
+    else:
+        left, right = np.concatenate([np.cumsum(unpack(part)) for part in asked["left"]]), np.concatenate([unpack(part) for part in asked["right"]])
+        known, row = np.unique(left, return_inverse=True)
+        width = int(right.max()) + 1
+        cells, item_of = np.unique(row * width + right, return_inverse=True)
+        names = {"left": pa.array(known[cells // width]), "right": pa.array(cells % width)}
+    f = np.bincount(item_of, np.concatenate(counts)).astype(np.int64)
     frequent = np.flatnonzero(f >= least)
     frequent = frequent[np.argsort(-f[frequent], kind="stable")]
     # Owners take turns, so places follow frequency over all of them, near enough for the tiles.
-    place = np.full(len(cells), -1)
+    place = np.full(len(f), -1)
     place[frequent] = np.arange(len(frequent)) * owners + owner
-    pairs = _rows(SETTLED, len(frequent), lang=lang, left=known[cells[frequent] // width], right=cells[frequent] % width, f=f[frequent], place=place[frequent])
+    names = {name: column.take(pa.array(frequent)) for name, column in names.items()}
+    if "word" in names:
+        names["word"] = names["word"].view(pa.string())
+    items = _rows(SETTLED, len(frequent), lang=lang, f=f[frequent], place=place[frequent], **names)
     ats, places, blocks, start = [], [], [], 0
-    for block, base, part in zip(asked["block"].to_pylist(), asked["base"].to_pylist(), lefts):
-        ranks = place[pair_of[start:start + len(part)]]
+    for block, base, part in zip(asked["block"].to_pylist(), asked["base"].to_pylist(), counts):
+        ranks = place[item_of[start:start + len(part)]]
         at = np.flatnonzero(ranks >= 0)
         start += len(part)
         if len(at):
-            blocks.append(block), ats.append(pack(at + base)), places.append(pack(ranks[at]))
-    return pa.Table.from_batches([pairs, _rows(SETTLED, len(blocks), lang=lang, block=blocks, ats=ats, places=places)])
-
-
-def _ranked_words(listed: DataFrame, least: int) -> DataFrame:
-    """Words that occur ``least`` times, ranked by frequency within their language."""
-    totals = listed.groupBy("lang", "word").agg(F.sum("count").alias("f")).where(F.col("f") >= least)
-    return staged(placed(totals.withColumn("rarity", -F.col("f")), "lang", ["rarity", "word"]).select("lang", "word", "f", "place"), "phrase-words")
+            blocks.append(block)
+            ats.append(pack(at + base))
+            places.append(pack(ranks[at]))
+    return pa.Table.from_batches([items, _rows(SETTLED, len(blocks), lang=lang, block=blocks, ats=ats, places=places)])
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -248,35 +266,34 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     The phrases are ``lang, words, f, inner``: ``inner`` says that a phrase one word longer
     and just as frequent holds it.
     """
-    def settle(asked: pa.Table) -> pa.Table:
-        return _settle(asked, least)
-
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = staged(texts.mapInArrow(_word_blocks, from_arrow_schema(WORDS)), "phrase-blocks")
-    listed = blocks.where("word IS NOT NULL").drop("codes")
-    totals = staged(listed.groupBy("lang").agg(F.sum("count").alias("n")), "phrase-totals")
-    owners = totals.select("lang", F.expr(f"1 + n div {OWNED_WORDS}").alias("owners"))
-    words = _ranked_words(listed, least)
-    answers = listed.join(words, ["lang", "word"]).select("block", F.col("base").alias("ats"), F.col("place").alias("places"))
-    shorter = words.select("lang", "place", F.array("word").alias("words"), "f")
-    levels = []
-    for _ in range(1, longest):
-        got = answers.groupBy("block").agg(F.collect_list(F.struct("ats", "places")).alias("both"))
-        asked = blocks.where("codes IS NOT NULL").select("block", "lang", "codes").join(got, "block").join(owners, "lang")
-        asked = asked.select("lang", "owners", "codes", "both.ats", "both.places")
-        blocks = staged(asked.mapInArrow(_pair_blocks, from_arrow_schema(PAIRS)), "phrase-blocks")
-        requests = blocks.where("owner IS NOT NULL").drop("codes")
-        settled = staged(requests.groupBy("lang", "owner").applyInArrow(settle, from_arrow_schema(SETTLED)), "phrase-pairs")
-        answers = settled.where("block IS NOT NULL").select("block", "ats", "places")
-        pairs = settled.where("block IS NULL").select("lang", "left", "right", "f", "place")
-        head = shorter.select("lang", F.col("place").alias("left"), "words")
-        tail = shorter.select("lang", F.col("place").alias("right"), F.element_at("words", -1).alias("last"))
-        found = pairs.join(head, ["lang", "left"]).join(tail, ["lang", "right"]).select("lang", "place", F.concat("words", F.array("last")).alias("words"), "f")
-        around = pairs.select("lang", F.explode(F.array("left", "right")).alias("place"), F.col("f").alias("outer"))
-        around = around.groupBy("lang", "place").agg(F.max("outer").alias("outer"))
-        levels.append(shorter.join(around, ["lang", "place"], "left").withColumn("inner", F.coalesce(F.col("outer") >= F.col("f"), F.lit(False))))
+    owners = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // OWNED_BYTES
+
+    def settle(asked: pa.Table) -> pa.Table:
+        return _settle(asked, least, owners)
+
+    blocks = staged(texts.mapInArrow(partial(_word_blocks, owners=owners), from_arrow_schema(BLOCKS)), "phrase-blocks")
+    totals = staged(blocks.where("held IS NOT NULL").groupBy("lang").agg(F.sum("held").alias("n")), "phrase-totals")
+    shorter, levels = None, []
+    for length in range(1, longest + 1):
+        requests = blocks.where("owner IS NOT NULL").drop("codes", "held")
+        settled = staged(requests.groupBy("lang", "owner").applyInArrow(settle, from_arrow_schema(SETTLED)), "phrase-items")
+        items = settled.where("block IS NULL").select("lang", "word", "left", "right", "f", "place")
+        if shorter is None:
+            found = items.select("lang", "place", F.array("word").alias("words"), "f")
+        else:
+            head = shorter.select("lang", F.col("place").alias("left"), "words")
+            tail = shorter.select("lang", F.col("place").alias("right"), F.element_at("words", -1).alias("last"))
+            found = items.join(head, ["lang", "left"]).join(tail, ["lang", "right"]).select("lang", "place", F.concat("words", F.array("last")).alias("words"), "f")
+            around = items.select("lang", F.explode(F.array("left", "right")).alias("place"), F.col("f").alias("outer"))
+            around = around.groupBy("lang", "place").agg(F.max("outer").alias("outer"))
+            levels.append(shorter.join(around, ["lang", "place"], "left").withColumn("inner", F.coalesce(F.col("outer") >= F.col("f"), F.lit(False))))
         shorter = staged(found, "phrases")
+        if length < longest:
+            answers = settled.where("block IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("ats", "places")).alias("answers"))
+            asked = blocks.where("codes IS NOT NULL").select("block", "lang", "codes").join(answers, "block").select("lang", "codes", "answers")
+            blocks = staged(asked.mapInArrow(partial(_pair_blocks, owners=owners), from_arrow_schema(BLOCKS)), "phrase-blocks")
     out = shorter.withColumn("inner", F.lit(False)).select("lang", "words", "f", "inner")
     for level in levels:
         out = out.unionByName(level.select("lang", "words", "f", "inner"))
