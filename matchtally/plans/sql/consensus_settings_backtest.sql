@@ -5,10 +5,10 @@ WITH reports AS (
 ), lookbacks AS (SELECT unnest([30, 60, 120, 1440]) AS lookback_minutes
 ), quorums AS (SELECT unnest([3, 4, 5, 6, 7]) AS quorum
 ), seen AS (
-  SELECT *, unnest(range((arrived + 1799999999) // 1800000000, (played + lookback_minutes * 60000000) // 1800000000 + 1)) * 1800000000 AS run
+  SELECT *, unnest(range((arrived + 1799999999) // 1800000000, (played + lookback_minutes * 60000000::BIGINT) // 1800000000 + 1)) * 1800000000 AS run
   FROM reports, lookbacks
 ), claims AS (
-  SELECT namespace, match_id, lookback_minutes, run, winner, count(*) AS n FROM seen WHERE played > run - lookback_minutes * 60000000 GROUP BY ALL
+  SELECT namespace, match_id, lookback_minutes, run, winner, count(*) AS n FROM seen WHERE played > run - lookback_minutes * 60000000::BIGINT GROUP BY ALL
 ), verdicts AS (
   SELECT * FROM claims JOIN quorums ON n >= quorum
   QUALIFY row_number() OVER (PARTITION BY namespace, match_id, lookback_minutes, run, quorum ORDER BY n DESC, list_position(['first', 'second', 'invalid'], winner)) = 1
