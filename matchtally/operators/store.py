@@ -60,6 +60,12 @@ def read_table(spark: SparkSession, path: str, columns: list[str], schema: T.Str
     return reader.parquet(path).select(*columns)
 
 
+def computed_once(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to ``folder`` and read back, so that using it twice computes it once."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def null_safe_anti(existing: DataFrame, new_keys: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``existing`` whose key equals no key of ``new_keys``, NULL equal to NULL."""
     k = new_keys.select(*[F.col(c).alias(f"_k_{c}") for c in key]).distinct()

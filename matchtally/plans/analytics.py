@@ -8,6 +8,8 @@ task; approximate answers use Spark's mergeable sketches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from matchtally.functions.columns import delay_ms, ratio, window_days
 from matchtally.operators import stats
 from matchtally.operators.ranking import top_k
 from matchtally.operators.sequence import join_null_safe, prefix_sum, scan
-from matchtally.plans.daily import run_move_stats, run_pair_stats
 from matchtally.plans.params import latest_match_day
 from matchtally.session import prepare
 from matchtally.sources.tables import read_aggregates, read_origin, read_processed
@@ -104,9 +105,15 @@ def run_top_characters_daily(spark: SparkSession, root: str, k: int = 10) -> Dat
     return out.select("namespace", "day", F.col("rank").cast("int"), "pokemon", "presence")
 
 
+def _on_day(spark: SparkSession, root: str, day, counters: Callable) -> DataFrame:
+    """One day's counters, by default of the last day with settled matches."""
+    processed = _processed(spark, root)
+    return counters(processed, day or latest_match_day(processed))
+
+
 def run_top_allies(spark: SparkSession, root: str, day=None, k: int = 5) -> DataFrame:
     """For each character, the five partners it most often played alongside on one day."""
-    pairs = run_pair_stats(spark, root, day).where(F.col("ally_match_total") > 0)
+    pairs = _on_day(spark, root, day, stats.pair_stats).where(F.col("ally_match_total") > 0)
     order = [F.col("ally_match_total").desc(), F.col("ally_win_total").desc(), F.col("pokemon2").asc()]
     out = top_k(pairs, ["namespace", "pokemon"], order, k)
     return out.select(
@@ -117,7 +124,7 @@ def run_top_allies(spark: SparkSession, root: str, day=None, k: int = 5) -> Data
 
 def run_counter_characters(spark: SparkSession, root: str, day=None, k: int = 5) -> DataFrame:
     """For each character, the five opponents it most often lost against on one day."""
-    pairs = run_pair_stats(spark, root, day).withColumn(
+    pairs = _on_day(spark, root, day, stats.pair_stats).withColumn(
         "losses", F.col("enemy_match_total") - F.col("enemy_win_total")
     ).where(F.col("losses") > 0)
     order = [F.col("losses").desc(), F.col("enemy_match_total").desc(), F.col("pokemon2").asc()]
@@ -127,7 +134,7 @@ def run_counter_characters(spark: SparkSession, root: str, day=None, k: int = 5)
 
 def run_move_set_share(spark: SparkSession, root: str, day=None) -> DataFrame:
     """How each character's picks split over its move pairs on one day."""
-    ms = run_move_stats(spark, root, day).where(F.col("move1").isNotNull() & F.col("move2").isNotNull())
+    ms = _on_day(spark, root, day, stats.move_stats).where(F.col("move1").isNotNull() & F.col("move2").isNotNull())
     ms = ms.withColumn("picks", F.col("first_picked") + F.col("second_picked")).where(F.col("picks") > 0)
     totals = ms.groupBy("namespace", "pokemon").agg(F.sum("picks").alias("_total"))
     ranked = top_k(ms, ["namespace", "pokemon"],

@@ -24,9 +24,9 @@ def _processed(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored(spark: SparkSession, rows: DataFrame, store_path: str | None) -> DataFrame:
     """Merge one day's statistics into the aggregate table (default: a new one), replacing equal keys."""
-    columns = [f.name for f in AGGREGATE.fields]
-    full = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in AGGREGATE.fields])
-    store.upsert(spark, store_path or run_folder(spark, "aggregates"), full, run_folder(spark, "aggregate-stage"), AGGREGATE_KEY, columns)
+    rows = store.computed_once(rows, run_folder(spark, "day-statistics"))
+    full = stats.to_aggregate_layout(rows)
+    store.upsert(spark, store_path or run_folder(spark, "aggregates"), full, run_folder(spark, "aggregate-stage"), AGGREGATE_KEY, AGGREGATE.names)
     return rows
 
 
@@ -53,7 +53,8 @@ def run_pair_stats(spark: SparkSession, root: str, day=None, store_path: str | N
 
 def run_pair_stats_ranked(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Pair counters in stored order, numbered: namespace, character, most frequent partner first."""
-    pairs = run_pair_stats(spark, root, day)
+    processed = _processed(spark, root)
+    pairs = stats.pair_stats(processed, day or latest_match_day(processed))
     from matchtally.operators.ranking import ranked_pairs
 
     return ranked_pairs(pairs)

@@ -45,6 +45,7 @@ def run_ban_results(spark: SparkSession, root: str, run_time=None, settings: Set
 
 def _merged(spark: SparkSession, rows: DataFrame, store_path: str | None) -> DataFrame:
     """Merge one kind of facts into the processed table, and return them."""
+    rows = store.computed_once(rows, run_folder(spark, "facts"))
     merge_processed(spark, store_path or run_folder(spark, "processed"), consensus.to_processed_layout(rows))
     return rows
 

@@ -2,11 +2,13 @@
 
 import pytest
 
-from matchtally.plans import analytics, audits, daily, ingestion, settlement
+from matchtally.operators import consensus, stats
+from matchtally.plans import analytics, audits, daily, ingestion
+from matchtally.sources.tables import read_origin, read_processed
 
+DAY = "2026-03-14"
 JOBS = [
-    settlement.run_match_results, settlement.run_user_results, settlement.run_ban_results,
-    daily.run_character_stats, daily.run_move_stats, daily.run_pair_stats, daily.run_pair_stats_ranked,
+    daily.run_pair_stats_ranked, audits.run_settlement_delay, audits.run_consensus_settings_backtest, audits.run_aggregate_reconciliation,
     audits.run_settlement_funnel, audits.run_late_vote_impact, ingestion.run_quarantine_reports,
     ingestion.run_reject_conflicts, analytics.run_player_win_streaks, analytics.run_report_delay_percentiles,
     analytics.run_top_reporters, analytics.run_rolling_7day_pick_share,
@@ -26,7 +28,20 @@ def test_no_python_rows_and_no_pairwise_joins(spark, sf001, job):
         assert word not in text, word
 
 
+# The jobs that store their result return the stored rows, so their computations are looked at here.
+@pytest.mark.parametrize("facts", [consensus.match_results, consensus.user_results, consensus.ban_results], ids=lambda f: f.__name__)
+def test_settlement_plans(spark, sf001, facts):
+    text = plan_text(facts(consensus.consensus_window(read_origin(spark, sf001))))
+    assert not [word for word in FORBIDDEN if word in text]
+
+
+@pytest.mark.parametrize("counters", [stats.character_stats, stats.move_stats, stats.pair_stats], ids=lambda f: f.__name__)
+def test_daily_statistics_plans(spark, sf001, counters):
+    text = plan_text(counters(read_processed(spark, sf001), DAY))
+    assert not [word for word in FORBIDDEN if word in text]
+
+
 def test_day_filter_and_columns_reach_the_scan(spark, sf001):
-    text = plan_text(daily.run_character_stats(spark, sf001))
+    text = plan_text(stats.character_stats(read_processed(spark, sf001), DAY))
     assert "PushedFilters: [IsNotNull(time), IsNotNull(measure_name), GreaterThanOrEqual(time" in text
     assert "ReadSchema: struct<namespace:string,match_id:string,time:timestamp,measure_name:string,pick_order" in text
