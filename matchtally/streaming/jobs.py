@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchtally.config import DEFAULT, Settings
 from matchtally.functions.columns import as_date, delay_ms, window_days
 from matchtally.operators import alerts, consensus, ingest, stats, store
-from matchtally.plans.ingestion import INGESTED_COLUMNS, QUARANTINE_COLUMNS, add_first_arrivals, stage_validated
+from matchtally.plans.ingestion import INGESTED_COLUMNS, QUARANTINE_COLUMNS, stage_validated
 from matchtally.plans.settlement import merge_processed, read_processed_store, write_processed
 from matchtally.schemas import CHARACTER_COUNTERS, INGESTED, ORIGIN, PROCESSED
 from matchtally.session import prepare, run_folder
@@ -33,9 +33,10 @@ def run_stream_ingest(spark: SparkSession, root: str, work_root: str | None = No
                       max_files_per_trigger: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Validate and store reports as payloads arrive; same final origin rows as the batch ingest.
 
-    Each batch adds its valid rows to the origin store (first arrival per
-    record key wins, by received_at then payload_id, whatever batch brought
-    it) and writes its invalid rows to the quarantine under its batch id.
+    Each batch appends the first arrival of each of its record keys to the
+    origin store, by day and batch id, and its invalid rows to the quarantine.
+    It reads and writes nothing of other batches, so its work does not grow
+    with the store; ``stream_origin`` settles keys that several batches brought.
     """
     prepare(spark)
     work = _work(spark, work_root, "stream-ingest")
@@ -43,14 +44,21 @@ def run_stream_ingest(spark: SparkSession, root: str, work_root: str | None = No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = stage_validated(spark, spread(batch), f"{work}/stage/{batch_id}/validated", settings)
-        add_first_arrivals(spark, origin_path, valid, f"{work}/stage/{batch_id}/origin")
+        rows = store.with_day(ingest.first_arrivals(valid.select(*INGESTED_COLUMNS)))
+        store.write_table(rows.withColumn("batch", F.lit(int(batch_id))), origin_path, ["day", "batch"])
         stage_batch(invalid, quarantine_path, batch_id)
 
     stream = table_stream(spark, root, "report_payloads", max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{work}/checkpoint")
-    if not exists(spark, origin_path):
+    return stream_origin(spark, work)
+
+
+def stream_origin(spark: SparkSession, work_root: str) -> DataFrame:
+    """The reports a stream ingest stored under ``work_root``, the first arrival of each record key."""
+    path = f"{work_root}/origin"
+    if not exists(spark, path):
         return spark.createDataFrame([], INGESTED)
-    return spark.read.parquet(origin_path).select(*INGESTED_COLUMNS)
+    return ingest.first_arrivals(spark.read.schema(INGESTED).parquet(path).select(*INGESTED_COLUMNS))
 
 
 def stream_quarantine(spark: SparkSession, work_root: str) -> DataFrame:
