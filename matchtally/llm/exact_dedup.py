@@ -12,6 +12,7 @@
 Two texts are equal when they are identical without blanks (space and the
 characters 9 to 13). Null counts as an empty text; all empty texts are equal.
 Rows that repeat an id are judged as rows of their own and share one decision.
+Of equally long texts, one without an id stays only if no other has one.
 """
 
 from __future__ import annotations
@@ -140,14 +141,15 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     n_chars = F.length(bare)
     for blank in BLANKS.decode():
         bare = F.replace(bare, F.lit(blank), F.lit(""))
-    # The longest text, then the smallest id, as one number: chars * 2^64 - id.
-    unit = F.lit("18446744073709551616").cast("decimal(20,0)")
-    rank = (n_chars.cast("decimal(10,0)") * unit - F.col("doc_id").cast("decimal(20,0)")).cast("decimal(38,0)")
+    # The longest text, then the smallest id, as one number: chars * 2^64 - id. A null id counts as 2^63, after all others.
+    unit, no_id = (F.lit(number).cast("decimal(20,0)") for number in ("18446744073709551616", "9223372036854775808"))
+    rank = (n_chars.cast("decimal(10,0)") * unit - F.coalesce(F.col("doc_id").cast("decimal(20,0)"), no_id)).cast("decimal(38,0)")
+    kept = F.col("chars").cast("decimal(10,0)") * unit - F.col("rank")
     groups = (rows.join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect_id")), "left_semi")
               .select("doc_id", bare.alias("bare"), n_chars.alias("chars"), rank.alias("rank"))
               .groupBy("bare").agg(F.count(F.lit(1)).alias("group_size"), F.max("rank").alias("rank"), F.max("chars").alias("chars"))
               .select(F.sha2(F.col("bare").cast("binary"), 256).alias("text_sha256"), "group_size",
-                      (F.col("chars").cast("decimal(10,0)") * unit - F.col("rank")).cast("long").alias("keep_id")))
+                      F.when(kept < no_id, kept).cast("long").alias("keep_id")))
     alone = judged.where("NOT suspect").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     copies = judged.where("suspect").join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
     return alone.unionByName(copies).select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

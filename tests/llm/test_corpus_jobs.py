@@ -51,6 +51,15 @@ def test_exact_copies_equal_grouping_by_text(docs, texts):
     assert {r.doc_id: (r.keep_id, r.group_size, r.text_sha256) for r in exact_dedup.exact_copies(docs).collect()} == want
 
 
+def test_exact_copies_without_an_id_come_last_among_equals(spark):
+    def kept(*rows):
+        docs = spark.createDataFrame([(i, t, "en", "s", 1, "x") for i, t in rows], DOCS)
+        return sorted(((r.doc_id, r.keep_id, r.group_size) for r in exact_dedup.exact_copies(docs).collect()), key=str)
+
+    assert kept((None, "a b "), (5, "ab")) == [(5, None, 2), (None, None, 2)]
+    assert kept((None, "a b"), (5, "ab "), (3, "ab")) == [(3, 5, 3), (5, 5, 3), (None, 5, 3)]
+
+
 def test_golomb_codes_round_trip():
     values = np.unique(np.random.default_rng(1).integers(0, 2 ** 64, 1000, np.uint64))
     for part in (values, values[:1], values[:0]):
