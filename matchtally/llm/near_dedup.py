@@ -14,18 +14,21 @@ share most with others (in a group of edited copies, the text they were made fro
 and every member is compared with them on all its shingles. That settles most bands:
 their members are then in one class.
 
-Members of the other bands are joined by their rarest shingles. Let P and Q be the
-shares of two documents' weight that lies on common shingles. Their similarity is at
-most min(P, Q), and at most the mean of P / (2 - P) and Q / (2 - Q). So with a
-similarity of t, both shares are at least t and one is at least 2t / (1 + t). With
-all shingles in one order, the first common one then comes within the first 1 - t of
-one document's weight and the first (1 - t) / (1 + t) of the other's. Only such
-pairs from different classes are compared, and none that is alike is missed. Classes
-are the connected components of pairs with a similarity of at least ``threshold``.
-
-Texts with equal shingles are one candidate, however many there are. A text
-without words is alone in its class. Rows that repeat an id are judged by their
-own text.
+Members of the other bands are compared with each other, in blocks of at most
+``BLOCK`` documents, a pair of blocks to a task. A document goes there as a row of
+bits, one for each group of its shingles, set if their number is odd. Two documents
+have at least as many shingles that only one of them holds as they have different
+bits. Let P and Q be the shares of two documents' weight that lies on common
+shingles. Their similarity is at most min(P, Q), and at most the mean of P / (2 - P)
+and Q / (2 - Q), which limits those shingles. Only pairs of different classes within
+that limit leave the task and are compared on all shingles, and none that is alike is
+missed. Classes are the connected components of pairs with a similarity of at least
+``threshold``.
+
+Texts with equal shingles are one candidate, however many there are, so rows that
+repeat an id or have none are judged by their own text. A class is named by its
+smallest id, or null if none of its rows has one. A text without words is alone in
+its class.
 """
 
 from __future__ import annotations
@@ -44,8 +47,7 @@ from matchtally.operators.components import connected_components
 
 WORDS, BANDS, ROWS, THRESHOLD, LEADERS = 5, 20, 5, 0.8, 2
 SLOTS, PAGE = 2 ** 26, 2 ** 15  # bits of the bitmap of candidates, and of each of its pages as Spark builds them
-TALLY_BITS, TALLY_PAGE = 18, 2 ** 12  # counters of shingles by their first bits, and how many one row carries
-ODD = ("odd_0", "odd_1", "odd_2", "odd_3")  # 256 counters of a document's shingles, a bit each
+BLOCK = 4096  # documents of a band that one task compares with as many others
 _draw = np.random.default_rng(20)
 BYTE = _draw.integers(1, 2 ** 64, 256, np.uint64)
 PLACE = _draw.integers(1, 2 ** 63, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,6 +122,13 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(sum(n / np.maximum(x / p, y / q).sum() for (p, q), n in zip(kinds, times)))
 
 
+def bags(owner: np.ndarray, value: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each text's shingles and their counts."""
+    bag = np.zeros(n, np.uint64)
+    np.add.at(bag, owner, mix(value + count.astype(np.uint64)))
+    return bag.view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 100):
         owner, value, count = shingles(texts(batch[1]))
@@ -127,10 +136,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.zeros((batch.num_rows, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for row in range(ROWS):
             bands = mix(bands + signed[:, row::ROWS])
-        bag, known = np.zeros(batch.num_rows, np.uint64), np.bincount(owner, minlength=batch.num_rows) > 0
-        np.add.at(bag, owner, mix(value + count.astype(np.uint64)))
+        known = np.bincount(owner, minlength=batch.num_rows) > 0
         keys = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.ravel().view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch[0], pa.array(bag.view(np.int64), mask=~known), keys], ["doc_id", "bag", "bands"])
+        yield pa.RecordBatch.from_arrays([batch[0], pa.array(bags(owner, value, count, batch.num_rows), mask=~known), keys], ["doc_id", "bag", "bands"])
 
 
 def _slot(key: str) -> Column:
@@ -154,11 +162,11 @@ def _sets(marked: Broadcast):
             batch = batch.filter(pa.array((marked.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1))
             if not batch.num_rows:
                 continue
-            owner, value, count = shingles(texts(batch["text"]))
+            owner, whole, count = shingles(texts(batch["text"]))
             cut = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            value = (value >> np.uint64(32)).astype("<u4")  # still sorted
+            value = (whole >> np.uint64(32)).astype("<u4")  # still sorted
             rows = [(value[a:b].tobytes(), b"" if (count[a:b] == 1).all() else count[a:b].astype("<u4").tobytes()) for a, b in zip(cut, cut[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(x, pa.binary()) for x in zip(*rows))], ["doc_id", "shingles", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(bags(owner, whole, count, batch.num_rows)), *(pa.array(x, pa.binary()) for x in zip(*rows))], ["node", "shingles", "counts"])
     return sets
 
 
@@ -175,49 +183,64 @@ def _compare(threshold: float):
     return compare
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles of a task's documents fall on each counter, by page."""
-    total = np.zeros(2 ** TALLY_BITS, np.int64)
+def _odd_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's weight and, for groups of its shingles by their last bits, whether their number is odd."""
     for batch in slices(batches):
-        for values in batch["shingles"].to_pylist():
-            np.add.at(total, np.frombuffer(values, "<u4") >> (32 - TALLY_BITS), 1)
-    pages = [(n, page.tobytes()) for n, page in enumerate(total.reshape(-1, TALLY_PAGE)) if page.any()]
-    if pages:
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pages), (pa.int32(), pa.binary()))], ["page", "tally"])
-
-
-def _add_tallies(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"page": rows.page[:1], "tally": [sum(np.frombuffer(x, np.int64) for x in rows.tally).tobytes()]})
-
-
-def _rarest(tally: Broadcast, threshold: float):
-    """The first shingles of each document, rare ones first; ``early`` marks those within the smaller share of its weight."""
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            out, odd, total = [], [], []
-            for values, counts in zip(batch["shingles"].to_pylist(), batch["counts"].to_pylist()):
-                value, mass = _weighted(values, counts)
-                odd.append(np.packbits(np.bincount(value & 255, minlength=256).astype(np.uint8) & 1).view(np.int64))
-                total.append(mass.sum())
-                order = np.lexsort((value, tally.value[value >> (32 - TALLY_BITS)]))
-                before = (np.cumsum(mass[order]) - mass[order]) / mass.sum()
-                # A little more than the exact share makes up for rounding.
-                out.append((value[order].astype(np.int64)[before <= 1 - threshold + 1e-9], before[before <= 1 - threshold + 1e-9] <= (1 - threshold) / (1 + threshold) + 1e-9))
-            row = np.repeat(np.arange(len(out)), [len(x) for x, _ in out])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([x for x, _ in out])), batch["node"].take(pa.array(row)), batch["class"].take(pa.array(row)),
-                                              pa.array(np.concatenate([x for _, x in out])), pa.array(np.array(total)[row]), *(pa.array(c[row]) for c in np.array(odd).T)],
-                                             ["shingle", "node", "class", "early", "weight", *ODD])
-    return rarest
-
-
-def _may_be_alike(threshold: float) -> Column:
-    """Whether the shingles that only one of ``l`` and ``r`` has can be few enough.
-
-    There are at least as many as counters, shingles by their last bits, that are odd in one document only.
-    """
-    apart = sum((F.bit_count(F.col(f"l.{c}").bitwiseXOR(F.col(f"r.{c}"))) for c in ODD), F.lit(0))
-    more, less = F.greatest("l.weight", "r.weight"), F.least("l.weight", "r.weight")
-    return apart <= (1 - threshold) * more + (1 - threshold) / (1 + threshold) * less + F.lit(1e-6)
+        bits, total = [], []
+        for values, counts in zip(batch["shingles"].to_pylist(), batch["counts"].to_pylist()):
+            value, mass = _weighted(values, counts)
+            width = max(256, 1 << (4 * len(value) - 1).bit_length())
+            bits.append(np.packbits(np.bincount(value & (width - 1), minlength=width).astype(np.uint8) & 1).tobytes())
+            total.append(float(mass.sum()))
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(total, pa.float64()), pa.array(bits, pa.binary())], ["node", "weight", "bits"])
+
+
+def _by_width(rows: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(row numbers, their bits as a matrix of 64-bit words) for every width among ``rows``."""
+    width = rows.bits.str.len().to_numpy()
+    return [(at, np.frombuffer(b"".join(rows.bits.iloc[at]), np.uint64).reshape(len(at), -1)) for w in np.unique(width) for at in [np.flatnonzero(width == w)]]
+
+
+def _narrowed(bits: np.ndarray, words: int) -> np.ndarray:
+    """The bits for fewer, larger groups of shingles, one word of all documents after the other."""
+    while bits.shape[1] > words:
+        half = bits.shape[1] // 2
+        bits = bits[:, :half] ^ bits[:, half:]
+    return np.ascontiguousarray(bits.T)
+
+
+def likely_pairs(x: pd.DataFrame, y: pd.DataFrame, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Nodes of ``x`` and ``y`` (node, class, weight, bits) of different classes that may be alike."""
+    ends = lambda share: (1 - share) / (1 + share)
+    most, least = 1 - threshold, max(0.0, ends(min(1.0, 2 * threshold - ends(1 - threshold))))
+    node, kind, weight_ = ([t[c].to_numpy() for t in (x, y)] for c in ("node", "class", "weight"))
+    others = _by_width(y)
+    for here, a in _by_width(x):
+        for there, b in others:
+            words = min(a.shape[1], b.shape[1])
+            left, right = _narrowed(a, words), _narrowed(b, words)
+            for start in range(0, len(here), 64):
+                rows = here[start:start + 64]
+                apart = np.zeros((len(rows), len(there)), np.int32)
+                for one, other in zip(left[:, start:start + 64], right):
+                    apart += np.bitwise_count(one[:, None] ^ other)
+                p, q = weight_[0][rows][:, None], weight_[1][there]
+                # A little more than the exact limit makes up for rounding.
+                likely = (apart <= most * np.maximum(p, q) + least * np.minimum(p, q) + 1e-6) & (kind[0][rows][:, None] != kind[1][there])
+                i, j = np.nonzero(likely)
+                yield node[0][rows[i]], node[1][there[j]]
+
+
+def _meet(threshold: float):
+    """The likely pairs of each band in a task: between its two blocks, or within its only one."""
+    def meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        found = [np.zeros((2, 0), np.int64)]
+        for _, band in rows.groupby("band"):
+            x, y = (band, band) if key[1] == key[2] else (band[band.part == key[1]], band[band.part == key[2]])
+            found += [np.stack([np.maximum(u, v), np.minimum(u, v)]) for u, v in likely_pairs(x, y, threshold)]
+        u, v = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pd.DataFrame({"u": u, "v": v})
+    return meet
 
 
 def _unsettled_pairs(members: DataFrame, sets: DataFrame, classes: DataFrame | None, threshold: float) -> DataFrame:
@@ -225,39 +248,35 @@ def _unsettled_pairs(members: DataFrame, sets: DataFrame, classes: DataFrame | N
     known = members.select("band", "node")
     known = known.withColumn("class", F.col("node")) if classes is None else known.join(classes, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
     known = staged(known, "band-classes")
-    split = known.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("n > 2 AND low != high")
-    nodes = known.join(split, "band", "left_semi").select("node", "class").distinct()
-    open_ = staged(sets.join(nodes, F.col("doc_id") == F.col("node")).select("node", "class", "shingles", "counts"), "unsettled")
-    tally = np.zeros((2 ** TALLY_BITS // TALLY_PAGE, TALLY_PAGE), np.int64)
-    for page, found in open_.select("shingles").mapInArrow(_tally, "page int, tally binary").groupBy("page").applyInPandas(_add_tallies, "page int, tally binary").collect():
-        tally[page] = np.frombuffer(found, np.int64)
-    marked = open_.sparkSession.sparkContext.broadcast(tally.ravel())
-    rare = staged(open_.mapInArrow(_rarest(marked, threshold), "shingle long, node long, class long, early boolean, weight double, " + ", ".join(f"{c} long" for c in ODD)), "rare-shingles")
-    # Classes meet first, so the members of a large class are never paired with each other.
-    groups = rare.groupBy("shingle", "class").agg(F.max("early").alias("early"))
-    meet = (groups.where("early").select("shingle", "class")
-            .join(groups.select("shingle", F.col("class").alias("other")), "shingle").where("class != other"))
-    left = meet.join(rare.where("early"), ["shingle", "class"]).alias("l")
-    same = (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.other") == F.col("r.class"))
-    return (left.join(rare.alias("r"), same & _may_be_alike(threshold))
-            .select(F.greatest("l.node", "r.node").alias("u"), F.least("l.node", "r.node").alias("v")).distinct())
+    split = (known.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+             .where("n > 2 AND low != high").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
+    open_ = staged(known.join(split, "band"), "unsettled")
+    bits = staged(sets.join(open_, "node", "left_semi").mapInArrow(_odd_bits, "node long, weight double, bits binary"), "odd-bits")
+    # Small bands share tasks; each block of a large one meets every other block.
+    shared = F.pmod(F.xxhash64("band"), F.lit(max(1, open_.count() // BLOCK)))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    sent = (open_.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")).withColumn("other", other)
+            .select(F.when(F.col("parts") == 1, shared).otherwise(F.col("band")).alias("place"), F.least("part", "other").alias("one"),
+                    F.greatest("part", "other").alias("two"), "part", "band", "node", "class"))
+    return sent.join(bits, "node").groupBy("place", "one", "two").applyInPandas(_meet(threshold), "u long, v long").distinct()
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, class_id, kept`` for every document; a class is named by its smallest id, which stays."""
     rows = ids_and_text(docs, id_col, text_col)
     signed = staged(rows.mapInArrow(_sign, "doc_id long, bag long, bands array<long>"), "signatures")
-    bags = signed.where("bag IS NOT NULL").groupBy("bag").agg(F.min("doc_id").alias("node"))
-    nodes = signed.join(bags.select("bag", F.col("node").alias("doc_id")), ["bag", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")).distinct()
-    shared = nodes.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = staged(nodes.join(shared, "band"), "bands")
+    # Texts with equal shingles are one node, named by the hash of these; the text of its smallest id stands for it.
+    nodes = signed.where("bag IS NOT NULL").groupBy(F.col("bag").alias("node")).agg(F.min("doc_id").alias("doc_id"), F.min("bands").alias("bands"))
+    banded = nodes.select("node", "doc_id", F.explode(F.array_distinct("bands")).alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = staged(banded.join(shared, "band"), "bands")
     # How much a document shares with others; documents alike share many large bands.
-    centre = members.groupBy("node").agg(F.sum("n").alias("centre"))
-    members = staged(members.select("band", "node").join(centre, "node"), "bands")
-    # The bitmap spares nearly all other texts the shuffle; the join then settles which ids really take part.
-    marked = rows.withColumn("slot", _slot("doc_id")).mapInArrow(_sets(_marked(centre, "node")), "doc_id long, shingles binary, counts binary")
-    sets = staged(marked.join(centre, F.col("doc_id") == F.col("node"), "left_semi").dropDuplicates(["doc_id"]), "shingles")
-    side = lambda key, name: sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(f"{name}_s"), F.col("counts").alias(f"{name}_c"))
+    centre = members.groupBy("node").agg(F.sum("n").alias("centre"), F.min("doc_id").alias("doc_id"))
+    members = staged(members.select("band", "node").join(centre.drop("doc_id"), "node"), "bands")
+    # The bitmap spares nearly all other texts the shuffle; the join then settles which texts really take part.
+    marked = rows.withColumn("slot", _slot("doc_id")).mapInArrow(_sets(_marked(centre, "doc_id")), "node long, shingles binary, counts binary")
+    sets = staged(marked.join(centre, "node", "left_semi").dropDuplicates(["node"]), "shingles")
+    side = lambda key, name: sets.select(F.col("node").alias(key), F.col("shingles").alias(f"{name}_s"), F.col("counts").alias(f"{name}_c"))
     share = F.pmod(F.xxhash64("node"), F.lit(LEADERS))
     leaders = members.groupBy("band", share).agg(F.max_by("node", F.struct("centre", -F.col("node"))).alias("leader")).select("band", "leader")
     pairs = (members.join(leaders, "band").where("node != leader")
@@ -268,8 +287,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     more = alike(_unsettled_pairs(members, sets, classes, threshold))
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
-    named = bags if classes is None else bags.join(classes, "node", "left").select("bag", F.coalesce("component", "node").alias("node"))
-    found = signed.select("doc_id", "bag").join(named, "bag", "left").select("doc_id", F.coalesce("node", "doc_id").alias("class_id"))
+    grouped = nodes.select("node", "doc_id")
+    grouped = grouped.withColumn("class", F.col("node")) if classes is None else grouped.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    names = grouped.groupBy("class").agg(F.min("doc_id").alias("class_id"))
+    named = grouped.join(names, "class").select(F.col("node").alias("bag"), "class_id")
+    found = signed.select("doc_id", "bag").join(named, "bag", "left").select("doc_id", F.when(F.col("bag").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 

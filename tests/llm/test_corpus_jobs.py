@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,57 @@ def test_near_copies_meet_within_a_large_family(spark):
     assert found == {i: i - i % 2 for i in range(300)}
 
 
+def brute_force_classes(texts: list[str]) -> list[int]:
+    """For each text, the first text it is linked to through pairs with a similarity of 0.8 or more."""
+    sets = [(value, near_dedup.weight(count)) for t in texts for _, value, count in [near_dedup.shingles([t])]]
+    names = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if names[i] != names[j] and near_dedup.similarity(sets[i], sets[j]) >= 0.8:
+                low, high = sorted((names[i], names[j]))
+                names = [low if n == high else n for n in names]
+    return names
+
+
+@pytest.mark.parametrize("block", [16, 4096])
+def test_near_copies_equal_brute_force_in_a_crowded_family(spark, monkeypatch, block):
+    # All texts share a template; how much of it each one changes decides which of them are alike.
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    draw, template, texts = random.Random(3), prose(1, 300).split(), []
+    for i in range(90):
+        own = list(template)
+        for at in draw.sample(range(300), draw.randint(2, 16)):
+            own[at] = f"w{i}x{at}"
+        texts.append(" ".join(own + own[:draw.choice([0, 0, 40])]))
+    found = near_dedup.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    want = brute_force_classes(texts)
+    assert 1 < len(set(want)) < 90 and [r.class_id for r in sorted(found)] == want
+
+
+def test_near_copies_judge_rows_without_an_id_or_with_a_repeated_one_by_their_text(spark):
+    edited = lambda seed: prose(seed) + " end"
+    rows = [(None, prose(1)), (4, edited(1)), (7, prose(2)), (7, prose(3)), (9, edited(2)), (8, edited(3)), (None, prose(4)), (None, "")]
+    found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.class_id) for r in found), key=str) == sorted(
+        [(None, 4), (4, 4), (7, 7), (7, 7), (9, 7), (8, 7), (None, None), (None, None)], key=str)
+
+
+def test_likely_pairs_miss_no_pair_that_is_alike():
+    draw = np.random.default_rng(5)
+    sets = []
+    for _ in range(60):
+        base = np.arange(400, dtype=np.uint32) * 7919
+        value = np.unique(np.concatenate([base[draw.random(400) < draw.choice([0.85, 0.95, 1])], draw.integers(2 ** 31, 2 ** 32, draw.integers(0, 60), np.uint32)]))
+        sets.append((value, np.where((value % 5 == 0) ^ (draw.random(len(value)) < 0.02), 3, 1).astype(np.uint32)))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(60)), *(pa.array([x[k].astype("<u4").tobytes() for x in sets], pa.binary()) for k in (0, 1))], ["node", "shingles", "counts"])
+    rows = pa.Table.from_batches(near_dedup._odd_bits([batch])).to_pandas()
+    rows["class"] = rows.node
+    likely = {(int(a), int(b)) for u, v in near_dedup.likely_pairs(rows, rows, 0.8) for a, b in zip(u, v)}
+    weighted = [(v, near_dedup.weight(c)) for v, c in sets]
+    alike = {(i, j) for i in range(60) for j in range(60) if i != j and near_dedup.similarity(weighted[i], weighted[j]) >= 0.8}
+    assert alike and alike <= likely and len(likely) < 60 * 59
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
 def test_copies_are_dropped_row_by_row(spark, stage):
     rows = [(None, prose(1)), (None, prose(2)), (7, prose(3)), (7, prose(3)), (8, prose(4)), (8, prose(5)), (None, prose(6)), (9, prose(6)), (5, prose(6))]
