@@ -147,6 +147,7 @@ def _search(k: int, everything: bool):
         if len(index) and len(queries):
             index = index.sort_values("bucket", kind="stable")
             keys, x, ids = index.bucket.to_numpy(), _rows(list(index.vector)), index.ids.tolist()
+            same = pd.factorize(index.vector)[0]
             for query, vector, visits in zip(queries.query_id, queries.vector, queries.buckets):
                 if everything:
                     near = np.arange(len(x))
@@ -155,6 +156,7 @@ def _search(k: int, everything: bool):
                     near = np.concatenate([np.arange(a, b) for a, b in zip(lo, hi)]) if (hi > lo).any() else np.zeros(0, np.int64)
                 if not len(near):
                     continue
+                near = near[np.unique(same[near], return_index=True)[1]]  # a vector may be met through several tables
                 distance = nearest(x[near], np.frombuffer(vector, "<f8"))
                 if len(near) > k + 1:
                     keep = distance <= np.partition(distance, k)[k]  # ties at the end stay for the ids to settle

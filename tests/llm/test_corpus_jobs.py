@@ -270,3 +270,14 @@ def test_empty_tables_give_empty_results(spark, empty):
                   secret_scan.scan_secrets(empty), piece_codec.encode_documents(empty, model), quality.score_quality(empty, labels),
                   toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, labels))):
         assert found.count() == 0
+
+
+def test_hashing_alone_finds_the_nearest_of_thousands(spark, monkeypatch):
+    search, compared_all = vector_search._search, []
+    monkeypatch.setattr(vector_search, "_search", lambda k, everything: compared_all.append(everything) or search(k, everything))
+    x = np.random.default_rng(11).normal(size=(3000, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest_neighbours(rows, F.col("vec_id") % 100 == 0).collect()}
+    want = {(q, int(i)) for q in range(0, 3000, 100) for i in np.argsort(((x - x[q]) ** 2).sum(axis=1), kind="stable")[1:11]}
+    assert compared_all == [False]
+    assert len(found) == 300 and len(found & want) >= 0.9 * len(want)
