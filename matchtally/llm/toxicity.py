@@ -1,20 +1,20 @@
 """Toxic texts, found by a support vector machine over gapped letter subsequences.
 
-The kernel compares two words by the four-letter subsequences they share. A
-subsequence may skip letters, each skipped place costing the factor ``DECAY``,
-so ``i-d-i-o-t`` or ``idxiot`` still resembles ``idiot``. Comparing every word
-with every training word would be far too slow; instead the machine is trained
-on Nystroem features, the kernel values with a few landmark words. As the kernel
-is a sum over subsequences, the trained machine then folds into one table of
-subsequence weights, and a text of any length is scored by look-ups alone.
-
-Labels belong to whole texts, but an insult is a word in one sentence of it. So
-training first picks the word beginnings that tell toxic texts from clean ones
-(each must explain toxic texts that no earlier one explains, so copies of one
-text count little), then separates words with such beginnings, plain and
-disguised, from the words of clean sentences, adding the clean words it gets
-wrong in further rounds. A text scores as its worst word does, calibrated to a
-probability.
+The kernel compares two words by the four-letter subsequences they share; the
+space before a word counts as its first letter. A subsequence may skip letters,
+each skipped place costing the factor ``DECAY``, so ``idi*ot`` or ``idxiot``
+still resembles ``idiot``. Two sentences compare as the mean over their words
+does. Comparing every sentence with every training sentence would be far too
+slow; instead the machine is trained on Nystroem features, the kernel values with
+``LANDMARKS`` words. As the kernel is a sum over subsequences, the trained machine
+then folds into one table of subsequence weights, and a text of any length is
+scored by look-ups alone.
+
+The machine learns from whole labelled texts, once as they are and once with every
+word disguised, so that marks between letters tell nothing by themselves. Its table
+also gives each single word a value. A text's score is calibrated on how far
+and how often its words exceed the value that all but ``RARE`` of the words of clean
+texts stay below, so one odd word does not condemn a long text.
 
 At most ``SAMPLE`` labelled texts of each class train the model, drawn by a hash
 of the id. Null and empty texts score as texts without any suspicious word. If
@@ -26,7 +26,6 @@ from __future__ import annotations
 import random
 import re
 import unicodedata
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,11 +38,11 @@ from pyspark.sql import functions as F
 from matchtally.llm.common import ids_and_text, read, slices, texts
 from matchtally.llm.linear import decision, fit_logistic, fit_svm, probability
 
-SAMPLE = 2_500
-LETTERS, SPAN, DECAY, LONGEST = 32, 7, 0.8, 32
+SAMPLE, LANDMARKS, RARE, PRIOR, COST = 2_500, 1_000, 0.002, 20, 0.03
+LETTERS, SPAN, DECAY = 32, 7, 0.8
 STEPS = [(a, b, c) for a in range(1, 5) for b in range(1, 5) for c in range(1, 5) if a + b + c < SPAN]
 LOOKALIKES = dict(zip("0134578@$", "oieastbas"))
-SPACED = re.compile(r"(?<!\S)\w(?: \w(?!\S)){3,}")
+SPACED = re.compile(r"(?<!\w)[^\W_](?:[-.*_ ][^\W_](?![^\W_])){3,}")
 
 
 def _letter(code: int) -> int:
@@ -59,21 +58,23 @@ CODES = np.array([_letter(c) for c in range(0x3000)], np.uint8)
 
 
 def letters(text: str) -> np.ndarray:
-    """The letter classes of a text; single letters set apart by spaces are joined first."""
-    text = SPACED.sub(lambda m: m[0].replace(" ", ""), text.lower())
+    """The letter classes of a text; single letters set apart by spaces or marks are joined first."""
+    text = SPACED.sub(lambda m: re.sub(r"[-.*_ ]", "", m[0]), text.lower())
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     return np.where(codes < len(CODES), CODES[np.minimum(codes, len(CODES) - 1)], 28 + codes % 4).astype(np.int32)
 
 
-def words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each place its word's number, and each word's first place. Words are cut after ``LONGEST`` letters."""
-    space = codes == 0
-    begins = ~space & np.concatenate([[True], space[:-1]])
-    first = np.flatnonzero(begins)
-    number = np.cumsum(begins) - 1
-    within = np.arange(len(codes)) - (first[np.maximum(number, 0)] if len(first) else 0)
-    begins |= ~space & (within % LONGEST == 0)
-    return np.where(space, -1, np.cumsum(begins) - 1), np.flatnonzero(begins)
+def flattened(items: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The letters of all texts in one row, each place's word number (-1 outside words), and each word's text.
+
+    A word begins with the space before it.
+    """
+    codes = [np.append(np.int32(0), letters(x)) for x in items]
+    flat = np.concatenate([*codes, np.zeros(1, np.int32)])
+    begins = (flat[:-1] == 0) & (flat[1:] != 0)
+    flat = flat[:-1]
+    number = np.where((flat == 0) & ~begins, -1, np.cumsum(begins) - 1)
+    return flat, number, np.repeat(np.arange(len(items)), [len(c) for c in codes])[begins]
 
 
 def subsequences(codes: np.ndarray, number: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -86,148 +87,98 @@ def subsequences(codes: np.ndarray, number: np.ndarray) -> Iterator[tuple[np.nda
             yield at, pairs[a][at] * LETTERS ** 2 + pairs[c][at + a + b], DECAY ** (a + b + c + 1)
 
 
-def scale(lengths: np.ndarray) -> np.ndarray:
-    """The norm of a word of each length whose subsequences all differ."""
-    n = np.arange(LONGEST + 1)
-    norms = sum(np.maximum(0, n - a - b - c) * DECAY ** (2 * (a + b + c + 1)) for a, b, c in STEPS) ** 0.5
-    return np.maximum(norms, norms[6])[np.minimum(lengths, LONGEST)]
-
-
-def lengths_of(number: np.ndarray, first: np.ndarray) -> np.ndarray:
-    return np.bincount(number[number >= 0], minlength=len(first))
+def norms(number: np.ndarray, words: int) -> np.ndarray:
+    """The norm of each word if all its subsequences differ, at least that of a word of five letters."""
+    length = np.maximum(6, np.bincount(number[number >= 0], minlength=words))
+    return sum(np.maximum(0, length - a - b - c) * DECAY ** (2 * (a + b + c + 1)) for a, b, c in STEPS) ** 0.5
 
 
 @dataclass
 class ToxicityModel:
-    """A weight for every subsequence, the offset, and the calibration."""
+    """A weight for every subsequence, the value that few clean words exceed, the spread of values, and the calibration."""
 
     table: np.ndarray
-    offset: float
-    calibration: np.ndarray
-
-    def margins(self, items: list[str]) -> np.ndarray:
-        """The largest decision value among the words of each text."""
-        codes = [letters(x) for x in items]
-        ends = np.cumsum([len(c) + 1 for c in codes])
-        flat = np.zeros(int(ends[-1]) if len(ends) else 0, np.int32)
-        for c, end in zip(codes, ends):
-            flat[end - 1 - len(c):end - 1] = c
-        number, first = words(flat)
-        worst = np.full(len(items), self.offset - 1.0)
-        if len(first):
-            total = np.zeros(len(flat), np.float32)
-            for at, code, weight in subsequences(flat, number):
-                total[at] += self.table[code] * np.float32(weight)
-            values = np.add.reduceat(total, first) / scale(lengths_of(number, first)) + self.offset
-            np.maximum.at(worst, np.searchsorted(ends, first, side="right"), values)
-        return worst
+    usual: float = 0.0
+    spread: float = 1.0
+    calibration: np.ndarray | None = None
+
+    def word_values(self, items: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The machine's value of every word, and the word's text."""
+        flat, number, owner = flattened(items)
+        total = np.zeros(len(flat), np.float32)
+        for at, code, weight in subsequences(flat, number):
+            total[at] += self.table[code] * np.float32(weight)
+        inside = number >= 0
+        return np.bincount(number[inside], total[inside], len(owner)) / norms(number, len(owner)), owner
+
+    def suspicion(self, items: list[str]) -> np.ndarray:
+        """How far each text's words exceed usual ones, on average; ``PRIOR`` usual words are added to every text."""
+        value, owner = self.word_values(items)
+        excess = np.clip((value - self.usual) / self.spread, 0, 8)
+        return 10 * np.bincount(owner, excess, len(items)) / (np.bincount(owner, minlength=len(items)) + PRIOR)
 
     def scores(self, items: list[str]) -> np.ndarray:
-        return probability(decision(self.margins(items)[:, None], self.calibration))
+        return probability(decision(self.suspicion(items)[:, None], self.calibration))
 
 
-def _terms(text: str) -> set[str]:
-    return set(SPACED.sub(lambda m: m[0].replace(" ", ""), text.lower()).split())
+def disguised(text: str, draw: random.Random) -> str:
+    """``text`` with one mark or letter put into every word."""
+    def hide(word: str) -> str:
+        at = draw.randrange(1, max(2, len(word)))
+        return word[:at] + draw.choice("*-.x") + word[at:]
+    return " ".join(map(hide, text.split()))
 
 
-def telling_beginnings(toxic: list[str], clean: list[str], most: int = 96) -> list[str]:
-    """Word beginnings found in several toxic texts and all but absent from clean ones, strongest first.
+def landmarks(toxic: list[str], clean: list[str], draw: random.Random) -> list[str]:
+    """Words to compare with: half those that most set toxic texts apart, half drawn from clean texts."""
+    bad, good = (Counter(w for x in side for w in set(x.lower().split())) for side in (toxic, clean))
+    telling = sorted(bad, key=lambda w: (2 * good[w] / len(clean) - bad[w] / len(toxic), w))
+    return telling[:LANDMARKS // 2] + draw.sample(sorted(good), min(LANDMARKS // 2, len(good)))
 
-    Copies of one text share their rare words and must not pass for several
-    texts, so texts are counted by extreme hashes of their longer words. A
-    text is explained by up to four beginnings, then it counts no more.
-    """
-    sets, marks = [], []
-    for text in toxic:
-        terms = _terms(text)
-        sets.append({w[:n] for w in terms for n in range(4, 11) if len(w) >= n})
-        rare = [zlib.crc32(w.encode("utf-8", "replace")) for w in terms if len(w) > 4] or [zlib.crc32(text.encode("utf-8", "replace"))]
-        marks.append([min(rare), max(rare), min(x ^ 0x5BD1E995 for x in rare)])
-    seen = Counter(b for s in sets for b in s)
-    least = max(3, len(toxic) // 100)
-    often = {b for b, n in seen.items() if n >= least}
-    usual = Counter(b for x in clean for b in {w[:n] for w in _terms(x) for n in range(4, 11)} & often)
-    often = {b for b in often if seen[b] / len(toxic) > 8 * (usual[b] + 0.2) / max(1, len(clean))}
-    holders: dict[str, list[int]] = {b: [] for b in often}
-    for i, s in enumerate(sets):
-        for b in s & often:
-            holders[b].append(i)
-    told, found = Counter(), []
-    while len(found) < most and holders:
-        count = {}
-        for b, held in list(holders.items()):
-            holders[b] = left = [i for i in held if told[i] < 4]
-            count[b] = max(len({marks[i][k] for i in left}) for k in range(3)) if len(left) >= least else 0
-            if count[b] < least:
-                del holders[b]
-        best = max(holders, key=lambda b: (count[b] * min(len(b), 7) ** 0.5, b), default=None)
-        if best is None:
-            break
-        found.append(best)
-        told.update(holders.pop(best))
-        holders = {b: h for b, h in holders.items() if not b.startswith(best) and not best.startswith(b)}
-    return found
-
-
-def disguised(word: str, draw: random.Random) -> str:
-    """``word`` with marks between its letters, or one letter put in."""
-    if draw.random() < 0.5:
-        return draw.choice("-.*_").join(word)
-    at = draw.randrange(1, max(2, len(word)))
-    return word[:at] + draw.choice("*-.x") + word[at:]
-
-
-def _features(items: list[str], column: np.ndarray, landmarks: np.ndarray | None, width: int) -> np.ndarray:
-    """Subsequence weights of each word over the ``column`` map, or their products with the landmarks."""
-    out = []
-    for start in range(0, len(items), 250):
-        part = items[start:start + 250]
-        codes = np.concatenate([np.append(letters(w)[:LONGEST], 0) for w in part])
-        owner = np.repeat(np.arange(len(part)), [min(len(letters(w)), LONGEST) + 1 for w in part])
-        number = np.where(codes == 0, -1, owner)
-        dense = np.zeros((len(part), width + 1), np.float32)
-        for at, code, weight in subsequences(codes, number):
-            np.add.at(dense, (owner[at], column[code]), np.float32(weight))
-        dense = dense[:, :width] / scale(np.bincount(owner[codes > 0], minlength=len(part)))[:, None]
-        out.append(dense if landmarks is None else dense @ landmarks.T)
-    return np.concatenate(out)
-
-
-def train(toxic: list[str], clean: list[str], rounds: int = 4, seed: int = 7) -> ToxicityModel | None:
-    """A model from toxic and clean texts; None if either kind is missing or nothing tells them apart."""
-    beginnings = telling_beginnings(toxic, clean) if toxic and clean else []
-    if not beginnings:
+
+def _sums(items: list[str], column: np.ndarray, width: int) -> np.ndarray:
+    """The mean subsequence weights of each text's words, over the ``column`` map."""
+    flat, number, owner = flattened(items)
+    norm, dense = norms(number, len(owner)), np.zeros(len(items) * (width + 1))
+    for at, code, weight in subsequences(flat, number):
+        word = number[at]
+        dense += np.bincount(owner[word] * (width + 1) + column[code], weight / norm[word], len(dense))
+    count = np.maximum(1, np.bincount(owner, minlength=len(items)))
+    return (dense.reshape(len(items), -1)[:, :width] / count[:, None]).astype(np.float32)
+
+
+def _parts(items: list[str], size: int = 50) -> Iterator[list[str]]:
+    return (items[start:start + size] for start in range(0, len(items), size))
+
+
+def train(toxic: list[str], clean: list[str], seed: int = 7) -> ToxicityModel | None:
+    """A model from toxic and clean texts; None if either kind is missing or has no words."""
+    draw = random.Random(seed)
+    marks = landmarks(toxic, clean, draw) if toxic and clean else []
+    flat, number, _ = flattened(marks)
+    codes = np.unique(np.concatenate([np.zeros(0, np.int64), *(code for _, code, _ in subsequences(flat, number))]))
+    if not len(codes):
         return None
-    draw, starts = random.Random(seed), tuple(beginnings)
-    bad = Counter(w for x in toxic for w in _terms(x) if w.startswith(starts))
-    bad_words = sorted(bad, key=lambda w: (-bad[w], w))[:4000]
-    bad_words += [disguised(b, draw) for b in beginnings for _ in range(30)] + beginnings
-    good = sorted({w for x in clean for w in x.lower().split() if not w.startswith(starts)})
-    negatives = draw.sample(good, min(8000, len(good)))
-    marks = beginnings + ["-".join(b) for b in beginnings] + draw.sample(good, min(64, len(good)))
-    codes = np.unique(np.concatenate([np.zeros(1, np.int64), *(c for w in marks for k in [letters(w)[:LONGEST]] for _, c, _ in subsequences(k, np.zeros(len(k), np.int64)))]))
     column = np.full(LETTERS ** 4, len(codes), np.int32)
     column[codes] = np.arange(len(codes))
-    landmarks = _features(marks, column, None, len(codes))
-    values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
+    base = np.concatenate([_sums(part, column, len(codes)) for part in _parts(marks)])
+    values, vectors = np.linalg.eigh((base @ base.T).astype(float))
     keep = values > 1e-4 * values.max()
     whiten = vectors[:, keep] / np.sqrt(values[keep])
-    positive = _features(bad_words, column, landmarks, len(codes)) @ whiten
-    model = None
-    for _ in range(rounds):
-        negative = _features(negatives, column, landmarks, len(codes)) @ whiten
-        y = np.concatenate([np.ones(len(positive)), -np.ones(len(negative))])
-        w = fit_svm(np.vstack([positive, negative]), y, np.where(y > 0, 1.0, 2.0))
-        table = np.zeros(LETTERS ** 4, np.float32)
-        table[codes] = (whiten @ w[:-1]) @ landmarks
-        model = ToxicityModel(table, float(w[-1]), np.array([1.0, 0.0]))
-        margin = np.concatenate([model.margins(good[i:i + 20_000]) for i in range(0, len(good), 20_000)])
-        wrong = np.flatnonzero(margin > -0.5)
-        negatives = sorted({*negatives, *(good[i] for i in wrong[np.argsort(-margin[wrong], kind="stable")][:3000])})
-    # Disguised words count as toxic texts here too; labelled texts hardly show any.
-    hidden = [disguised(b, draw) for b in beginnings for _ in range(max(1, len(toxic) // (4 * len(beginnings))))]
-    margins = np.concatenate([model.margins(x[i:i + 200]) for x in (toxic + hidden, clean) for i in range(0, len(x), 200)])
-    model.calibration = fit_logistic(margins[:, None], np.repeat([1.0, 0.0], [len(toxic) + len(hidden), len(clean)]), 0.01)
+    items = toxic + clean
+    items = items + [disguised(x, draw) for x in items]
+    truth = np.tile(np.repeat([1.0, 0.0], [len(toxic), len(clean)]), 2)
+    x = np.concatenate([_sums(part, column, len(codes)) @ base.T for part in _parts(items)]) @ whiten
+    spread = max(float(x.std()), 1e-9)
+    w = fit_svm((x - x.mean(axis=0)) / spread, 2 * truth - 1, np.where(truth > 0, len(clean) / len(toxic), 1.0), COST)
+    table = np.zeros(LETTERS ** 4, np.float32)
+    table[codes] = (whiten @ w[:-1]) @ base / spread
+    model = ToxicityModel(table)
+    usual = np.concatenate([model.word_values(part)[0] for part in _parts(clean)])
+    if len(usual):
+        model.usual, model.spread = float(np.quantile(usual, 1 - RARE)), max(float(usual.std()), 1e-9)
+    found = np.concatenate([model.suspicion(part) for part in _parts(toxic + clean)])
+    model.calibration = fit_logistic(found[:, None], truth[:len(found)], 0.01)
     return model
 
 

@@ -1,5 +1,6 @@
 """Corpus jobs against brute force, round trips and held-out labels, on small rows made up for the tests."""
 
+import itertools
 import base64
 import hashlib
 import json
@@ -253,6 +254,37 @@ def test_toxicity_finds_disguised_insults():
     assert (scores[:3] > 0.5).all() and (scores[3:] < 0.5).all()
 
 
+def test_toxicity_is_learned_in_every_language_from_how_often_words_occur():
+    # Two made-up languages; each has word beginnings that clean texts use too, but seldom.
+    def written(seed: int, letters: str, start: str, often: float) -> str:
+        draw = random.Random(seed)
+        word = lambda: "".join(draw.choice(letters) for _ in range(draw.randint(2, 8)))
+        return " ".join((start if draw.random() < often else "") + word() for _ in range(150))
+    kinds = [("abcdefghij", "fadge"), ("klmnoprstu", "ronksu")]
+    make = lambda first, n, often: [written(first + i, *kinds[i % 2], often) for i in range(n)]
+    model = toxicity.train(make(0, 80, 0.06), make(1000, 400, 0.001))
+    bad, good = model.scores(make(5000, 100, 0.06)), model.scores(make(6000, 100, 0.001))
+    assert (bad[::2] >= 0.5).mean() >= 0.9 and (bad[1::2] >= 0.5).mean() >= 0.9 and (good < 0.5).mean() >= 0.95
+
+
+def test_toxicity_table_equals_the_plain_kernel():
+    def plain(word: str) -> dict[tuple, float]:
+        codes, found = [0, *toxicity.letters(word)], {}
+        for places in itertools.combinations(range(len(codes)), 4):
+            if places[3] - places[0] < toxicity.SPAN and max(np.diff(places)) <= 4:
+                key = tuple(codes[i] for i in places)
+                found[key] = found.get(key, 0.0) + toxicity.DECAY ** (places[3] - places[0] + 1)
+        return found
+    table = np.zeros(toxicity.LETTERS ** 4, np.float32)
+    for (a, b, c, d), weight in plain("grumbalot").items():
+        table[((a * 32 + b) * 32 + c) * 32 + d] = weight
+    for word in ("grumbalot", "grumb*alot", "grum", "harmless", "ab"):
+        want = sum(w * plain("grumbalot").get(k, 0.0) for k, w in plain(word).items())
+        _, number, owner = toxicity.flattened([word])
+        got = toxicity.ToxicityModel(table).word_values([word])[0] * toxicity.norms(number, len(owner))
+        assert got[0] == pytest.approx(want, rel=1e-4)
+
+
 def test_quality_holds_on_unseen_labels():
     good, bad = [prose(i, 50) for i in range(200)], [prose(i, 25).upper().replace(" ", "!! ") for i in range(200)]
     content = np.array([quality.content_view(x) for x in good + bad])
