@@ -26,21 +26,24 @@ def _hand_over(edges: DataFrame, smaller: bool) -> DataFrame:
     return moved.where("u != v").distinct()
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _unfinished(edges: DataFrame) -> bool:
+    """Whether a node with a smaller neighbour still has other neighbours, so that not every component is one star."""
+    around = _both_ways(edges).groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    return around.agg(F.coalesce(F.bool_or(F.expr("m < u AND n > 1")), F.lit(False))).first()[0]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (columns ``u, v``); a component is named by its smallest node."""
     checkpoint_root(edges.sparkSession)
     edges = edges.where("u IS NOT NULL AND v IS NOT NULL")
     alone = edges.where("u = v").select(F.col("u").alias("node"))
     edges = edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
-    known = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = _hand_over(_hand_over(both, smaller=False), smaller=True).checkpoint()
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if state == known:
-            break
-        known = state
-    nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    found = nodes.unionByName(roots)
-    return found.unionByName(alone.distinct().join(found, "node", "left_anti").select("node", F.col("node").alias("component")))
+    while _unfinished(edges):
+        edges = _hand_over(_hand_over(_both_ways(edges), smaller=False), smaller=True).checkpoint()
+    own = edges.select(F.col("v").alias("node")).unionByName(alone)
+    found = edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(own.withColumn("component", F.col("node")))
+    return found.groupBy("node").agg(F.min("component").alias("component"))
