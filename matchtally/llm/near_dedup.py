@@ -286,7 +286,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     classes = None if links.isEmpty() else connected_components(links)
     more = alike(_unsettled_pairs(members, sets, classes, threshold))
     if not more.isEmpty():
-        classes = connected_components(links.unionByName(more))
+        # The classes so far replace their links, so only the new links are left to follow.
+        stars = links.limit(0) if classes is None else classes.select(F.col("node").alias("u"), F.col("component").alias("v")).where("u != v")
+        classes = connected_components(stars.unionByName(more))
     grouped = nodes.select("node", "doc_id")
     grouped = grouped.withColumn("class", F.col("node")) if classes is None else grouped.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
     names = grouped.groupBy("class").agg(F.min("doc_id").alias("class_id"))
