@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from matchtally.operators.components import connected_components
 from matchtally.plans import analytics, models
 from matchtally.sources.tables import read_processed
 
@@ -12,6 +13,15 @@ def user_rows(spark, root):
     return read_processed(spark, root).where(F.col("measure_name") == "user_result").collect()
 
 
+def test_components_of_chains_stars_and_loops(spark):
+    chain = [(i, i + 1) for i in range(40)]
+    star = [(150, 100 + i) for i in range(20)] + [(100, 150)]
+    edges = chain + star + [(200, 200), (5, 5), (None, 3), (300, None)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
+    assert found == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(20)} | {150: 100, 200: 200}
+    assert connected_components(spark.createDataFrame([], "u long, v long")).count() == 0
+
+
 def test_coplay_components_match_union_find(spark, sf0001):
     got = {(r["namespace"], r["user_id"]): (r["component"], r["component_size"])
            for r in models.run_coplay_components(spark, sf0001).collect()}
