@@ -34,7 +34,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 # A run starts only where no run character stands before it, so a longer match within one cannot exist.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
-JWT = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# The first part also matches alone, so a long run that starts no token is passed over once.
+JWT = re.compile(r"eyJ[A-Za-z0-9_-]++(\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+)?")
 # Lines of base64 in either alphabet. Dashes belong to the URL-safe one, but not those that frame a PEM key.
 ENCODED = re.compile(r"""(?:(?<![A-Za-z0-9+/_-])(?!KEY-----)|(?<=KEY-----))(?=[A-Za-z0-9+/_-]{32})
     (?:[A-Za-z0-9+/_]++|-(?!----(?:BEGIN|END)\x20))++
@@ -167,7 +168,7 @@ def confirmed_spans(text: str, hexes: list[tuple[int, int, str]]) -> list[tuple[
     """Encoded keys and signed tokens whose structure holds, as (start, end, kind)."""
     found = []
     if "eyJ" in text:
-        found += [(m.start(), m.end(), "jwt") for m in JWT.finditer(text) if is_signed_token(m[0])]
+        found += [(m.start(), m.end(), "jwt") for m in JWT.finditer(text) if m[1] and is_signed_token(m[0])]
     for m in ENCODED.finditer(text):
         found += encoded_keys(text, m.start(), m.end())
     for start, end, _ in hexes:

@@ -7,6 +7,7 @@ import json
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -246,6 +247,16 @@ def test_nearest_vectors_equal_brute_force_on_few_rows(spark):
         assert [r.vec_id for r in sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])] == [i for i in np.lexsort((range(60), d)) if i != q]
 
 
+def test_token_search_is_linear_and_finds_what_the_plain_pattern_finds():
+    plain, draw = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*"), random.Random(5)
+    for _ in range(20_000):
+        text = "".join(draw.choice(["eyJ", "a", ".", " ", "-"]) for _ in range(draw.randint(1, 14)))
+        assert [m.span() for m in secret_scan.JWT.finditer(text) if m[1]] == [m.span() for m in plain.finditer(text)]
+    started = time.process_time()
+    assert not any(m[1] for m in secret_scan.JWT.finditer("eyJ" * 1_000_000))
+    assert time.process_time() - started < 5
+
+
 def test_toxicity_finds_disguised_insults():
     # The insult is an invented word.
     toxic = [f"{prose(i, 20)} you grumbalot {prose(i + 500, 20)}" for i in range(40)]
