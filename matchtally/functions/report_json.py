@@ -46,6 +46,11 @@ def is_object(body: Column) -> Column:
     return top_keys(body).isNotNull() & (variant(body).isNotNull() | has_duplicate_keys(body))
 
 
+def opens_object(body: Column) -> Column:
+    """Whether a body that is known to be valid JSON is an object."""
+    return body.rlike(r"^\s*\{")
+
+
 def has_duplicate_keys(body: Column) -> Column:
     keys = top_keys(body)
     return keys.isNotNull() & (F.size(keys) > F.size(F.array_distinct(keys)))

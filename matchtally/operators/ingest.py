@@ -9,6 +9,7 @@ so a key that many retries share collapses before the shuffle.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +24,16 @@ VALUE_COLUMNS = ["winner", "pokemon", "is_first_pick", "move1", "move2", "banned
 
 
 def decode(payloads: DataFrame) -> DataFrame:
-    """Payload rows with the parsed body ``_v`` and its raw fields ``_f_<key>``."""
-    body = F.col("body")
-    v = J.variant(body)
-    out = payloads.select("payload_id", "received_at", "body", v.alias("_v"),
-                          J.is_object(body).alias("_is_object"),
-                          J.has_duplicate_keys(body).alias("_dup_keys"))
+    """Payload rows with the parsed body ``_v`` and its raw fields ``_f_<key>``.
+
+    Only bodies that did not parse are read again, to look for duplicate keys.
+    """
+    body, parsed = F.col("body"), F.col("_v").isNotNull()
+    repeats = J.has_duplicate_keys(body)
+    out = payloads.select("payload_id", "received_at", "body", J.variant(body).alias("_v")).select(
+        "*",
+        F.when(parsed, J.opens_object(body)).otherwise(repeats).alias("_is_object"),
+        F.when(parsed, F.lit(False)).otherwise(repeats).alias("_dup_keys"))
     return out.select(
         "*",
         *[J.field(F.col("_v"), k).alias(f"_f_{k}") for k in
@@ -110,7 +115,10 @@ def validate(payloads: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     ``errors`` is empty for a valid body. Columns: payload_id, received_at,
     body, errors, and the origin columns of ``INGESTED`` (NULL where invalid).
     The work is split into projections (raw fields, their types, parsed
-    values, checks) so that each value is decoded once per row.
+    values, checks) so that each value is decoded once per row. The parsed
+    rows are counted by ``observe``, which also keeps Spark from moving a
+    filter on the checks before the parsing, where every mention of a value
+    in the filter would parse the body again.
     """
     typed = _typed(decode(payloads))
     absent = {k: _t(k).isNull() | (_t(k) == "VOID") for k in FIELDS}
@@ -151,6 +159,7 @@ def validate(payloads: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         absent["rate"].alias("_rate_absent"),
         F.when(~F.isnan(rate_n) & (F.abs(rate_n) < F.lit(2.0 ** 63)), rate_n).alias("_rate"),
     )
+    parsed = parsed.observe(f"checked-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("payloads"))
     c = F.col
     fresh = c("_time") >= c("received_at") - F.expr(f"INTERVAL {int(settings.freshness_hours)} HOURS")
     checks = [

@@ -45,7 +45,8 @@ def run_quarantine_reports(spark: SparkSession, root: str, quarantine_path: str
 
 def run_reject_conflicts(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Valid reports whose record key was already taken by an earlier, different report."""
-    return ingest.conflicts(ingest.valid_rows(ingest.validate(_payloads(spark, root), settings)))
+    valid = ingest.valid_rows(ingest.validate(_payloads(spark, root), settings))
+    return ingest.conflicts(store.computed_once(valid, run_folder(spark, "valid-reports")))
 
 
 def run_dedupe_payload_retries(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import pytest
 
-from matchtally.operators import consensus, stats
+from matchtally.operators import consensus, ingest, stats
 from matchtally.plans import analytics, audits, daily, ingestion
-from matchtally.sources.tables import read_origin, read_processed
+from matchtally.sources.tables import read_origin, read_payloads, read_processed
 
 DAY = "2026-03-14"
 JOBS = [
@@ -45,3 +45,12 @@ def test_day_filter_and_columns_reach_the_scan(spark, sf001):
     text = plan_text(stats.character_stats(read_processed(spark, sf001), DAY))
     assert "PushedFilters: [IsNotNull(time), IsNotNull(measure_name), GreaterThanOrEqual(time" in text
     assert "ReadSchema: struct<namespace:string,match_id:string,time:timestamp,measure_name:string,pick_order" in text
+
+
+@pytest.mark.parametrize("kept", [ingest.valid_rows], ids=lambda f: f.__name__)
+def test_filters_on_checks_do_not_parse_bodies_again(spark, sf001, kept):
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    checked = ingest.validate(read_payloads(spark, sf001))
+    assert 0 < parses(kept(checked)) <= parses(checked)
