@@ -54,3 +54,9 @@ def test_filters_on_checks_do_not_parse_bodies_again(spark, sf001, kept):
 
     checked = ingest.validate(read_payloads(spark, sf001))
     assert 0 < parses(kept(checked)) <= parses(checked)
+
+
+def test_pairs_are_counted_straight_from_the_join(spark, sf001):
+    plan = stats.pair_counters(stats.daily_rows(read_processed(spark, sf001)))._jdf.queryExecution().optimizedPlan().toString()
+    above_join = plan[:plan.index("Join Inner")]
+    assert above_join.count("Aggregate [") == 1
