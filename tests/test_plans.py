@@ -60,3 +60,8 @@ def test_pairs_are_counted_straight_from_the_join(spark, sf001):
     plan = stats.pair_counters(stats.daily_rows(read_processed(spark, sf001)))._jdf.queryExecution().optimizedPlan().toString()
     above_join = plan[:plan.index("Join Inner")]
     assert above_join.count("Aggregate [") == 1
+
+
+def test_law_audit_groups_the_rows_once_and_joins_only_the_mirrors(spark, sf001):
+    plan = analytics.run_aggregate_law_violations(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
