@@ -3,7 +3,7 @@
 import pytest
 
 from matchtally.operators import consensus, ingest, stats
-from matchtally.plans import analytics, audits, daily, ingestion
+from matchtally.plans import analytics, audits, daily, ingestion, models
 from matchtally.sources.tables import read_origin, read_payloads, read_processed
 
 DAY = "2026-03-14"
@@ -65,3 +65,8 @@ def test_pairs_are_counted_straight_from_the_join(spark, sf001):
 def test_law_audit_groups_the_rows_once_and_joins_only_the_mirrors(spark, sf001):
     plan = analytics.run_aggregate_law_violations(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+def test_draft_predictor_reads_stored_lineups(spark, sf001):
+    plan = models.run_draft_win_predictor(spark, sf001, regs=(0.1,), alphas=(0.5,))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
