@@ -5,6 +5,7 @@ import pytest
 from matchtally.operators import consensus, ingest, stats
 from matchtally.plans import analytics, audits, daily, ingestion, models
 from matchtally.sources.tables import read_origin, read_payloads, read_processed
+from matchtally.streaming.jobs import late_status
 
 DAY = "2026-03-14"
 JOBS = [
@@ -47,7 +48,7 @@ def test_day_filter_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<namespace:string,match_id:string,time:timestamp,measure_name:string,pick_order" in text
 
 
-@pytest.mark.parametrize("kept", [ingest.valid_rows, ingest.quarantine], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("kept", [ingest.valid_rows, ingest.quarantine, late_status], ids=lambda f: f.__name__)
 def test_filters_on_checks_do_not_parse_bodies_again(spark, sf001, kept):
     def parses(df):
         return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
