@@ -27,14 +27,14 @@ NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def variant(body: Column) -> Column:
-    """The parsed body; NULL unless it is one JSON value without duplicate keys.
+    """The parsed body as the one element of a list; NULL unless it is one JSON value without duplicate keys.
 
-    The parser stops after the first value, so the body is also parsed inside a
-    list and inside an object: no trailing text is valid in both.
+    The parser stops after the first value, so the body is parsed inside a list
+    and inside an object: no trailing text is valid in both.
     """
     in_list = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
-    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(body))
+    return F.when(in_object.isNotNull(), in_list)
 
 
 def top_keys(body: Column) -> Column:
@@ -57,8 +57,8 @@ def has_duplicate_keys(body: Column) -> Column:
 
 
 def field(v: Column, name: str) -> Column:
-    """The raw VARIANT value of a top-level key; SQL NULL when the key is absent."""
-    return F.variant_get(v, f"$.{name}", "variant")
+    """The raw VARIANT value of a top-level key of a body parsed by ``variant``; SQL NULL when the key is absent."""
+    return F.variant_get(v, f"$[0].{name}", "variant")
 
 
 def json_type(value: Column) -> Column:

@@ -57,6 +57,11 @@ def test_filters_on_checks_do_not_parse_bodies_again(spark, sf001, kept):
     assert 0 < parses(kept(checked)) <= parses(checked)
 
 
+def test_a_body_is_parsed_once_in_a_list_and_once_in_an_object(spark, sf001):
+    plan = ingest.decode(read_payloads(spark, sf001)).select("_v")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2
+
+
 def test_pairs_are_counted_straight_from_the_join(spark, sf001):
     plan = stats.pair_counters(stats.daily_rows(read_processed(spark, sf001)))._jdf.queryExecution().optimizedPlan().toString()
     above_join = plan[:plan.index("Join Inner")]
