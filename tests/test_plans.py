@@ -68,6 +68,12 @@ def test_pairs_are_counted_straight_from_the_join(spark, sf001):
     assert above_join.count("Aggregate [") == 1
 
 
+@pytest.mark.parametrize("counters", [stats.character_counters, stats.move_counters, stats.pair_counters], ids=lambda f: f.__name__)
+def test_a_match_group_holds_one_number_for_all_flags(spark, sf001, counters):
+    plan = counters(stats.daily_rows(read_processed(spark, sf001)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "bit_or(" in plan and "bool_or(first" not in plan and "max(first" not in plan
+
+
 def test_law_audit_groups_the_rows_once_and_joins_only_the_mirrors(spark, sf001):
     plan = analytics.run_aggregate_law_violations(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
