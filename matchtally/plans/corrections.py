@@ -27,8 +27,13 @@ def late_matches(origin: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Distinct rows that do not occur equally often in both tables; NULL equals NULL."""
+    """Distinct rows that do not occur equally often in both tables; NULL equals NULL.
+
+    Whole rows are grouped, so they are first dealt by match over all shuffle partitions: a
+    task then holds few of them however many it scans.
+    """
     both = before.withColumn("_n", F.lit(1)).unionByName(after.withColumn("_n", F.lit(-1)))
+    both = both.repartition(int(both.sparkSession.conf.get("spark.sql.shuffle.partitions")), *consensus.MATCH_KEY)
     return both.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).where("_n != 0").drop("_n")
 
 

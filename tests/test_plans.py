@@ -3,7 +3,7 @@
 import pytest
 
 from matchtally.operators import consensus, ingest, stats
-from matchtally.plans import analytics, audits, daily, ingestion, models
+from matchtally.plans import analytics, audits, corrections, daily, ingestion, models
 from matchtally.sources.tables import read_origin, read_payloads, read_processed
 from matchtally.streaming.jobs import late_status
 
@@ -74,6 +74,12 @@ def test_a_match_group_holds_one_number_for_all_flags(spark, sf001, counters):
     assert "bit_or(" in plan and "bool_or(first" not in plan and "max(first" not in plan
 
 
+def test_changed_facts_are_grouped_within_the_partitions_of_their_match(spark, sf001):
+    facts = read_processed(spark, sf001)
+    text = plan_text(corrections.changed_rows(facts, facts))
+    assert text.count("Exchange hashpartitioning(namespace") == 1 and "REPARTITION_BY_NUM" in text
+
+
 def test_law_audit_groups_the_rows_once_and_joins_only_the_mirrors(spark, sf001):
     plan = analytics.run_aggregate_law_violations(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
