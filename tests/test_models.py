@@ -1,10 +1,15 @@
 """Graph and model jobs against brute-force versions and simple baselines."""
 
 import math
+import random
 
+import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from matchtally.operators.components import connected_components
+from matchtally.operators import strength
 from matchtally.plans import analytics, models
 from matchtally.sources.tables import read_processed
 
@@ -117,3 +122,41 @@ def test_recommendations_are_new_to_the_player_and_from_the_same_namespace(spark
         new = offered[player[0]] - mine
         picked = found.get(player, [])
         assert len(picked) == len(set(picked)) == min(5, len(new)) and set(picked) <= new
+
+
+def test_strength_fit_keeps_players_out_of_the_driver(spark, sf0001, monkeypatch):
+    made, create = [], type(spark).createDataFrame
+
+    def noted(self, data, *args, **kwargs):
+        made.extend(data)
+        return create(self, data, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "createDataFrame", noted)
+    found = models.run_character_strength_fit(spark, sf0001).collect()
+    assert {(r["namespace"], r["pokemon"]) for r in found} == {
+        (r["namespace"], r["pokemon"]) for r in user_rows(spark, sf0001) if r["pokemon"] is not None and r["pick_order"] is not None}
+    # A weight for either side of each character, and one per namespace.
+    assert len(made) <= 2 * len(found) + len({r["namespace"] for r in found})
+
+
+@pytest.mark.parametrize("block", [7, 1000])
+def test_common_weights_equal_a_plain_regression(spark, monkeypatch, block):
+    monkeypatch.setattr(strength, "BLOCK", block)
+    draw = random.Random(5)
+    rows = []
+    for i in range(60):  # made-up matches; "all" is in each, and some have no players
+        terms = ["all", *draw.sample("abcdef", 3)]
+        rows.append((float(draw.random() < (0.8 if "a" in terms else 0.3)), terms, draw.sample([f"p{k}" for k in range(20)], 4) if i % 9 else None))
+    data = spark.createDataFrame(rows, "label double, terms array<string>, players array<string>").coalesce(1)
+    found = {r["term"]: r["weight"] for r in strength.common_weights(data, 0.05).collect()}
+    tokens = data.select("label", F.concat("terms", F.coalesce("players", F.array().cast("array<string>"))).alias("tokens"))
+    counts = CountVectorizer(inputCol="tokens", outputCol="features").fit(tokens)
+    plain = LogisticRegression(regParam=0.05, tol=1e-12, maxIter=500).fit(counts.transform(tokens))
+    weights = dict(zip(counts.vocabulary, plain.coefficients.toArray()))
+    assert set(found) == set("abcdef") | {"all"}
+    assert all(abs(w - weights[t]) < 1e-3 for t, w in found.items())
+
+
+def test_common_weights_of_one_outcome_are_zero(spark):
+    data = spark.createDataFrame([(1.0, ["a"], ["p"]), (1.0, ["b"], ["q"]), (None, ["c"], ["q"])], "label double, terms array<string>, players array<string>")
+    assert {r["term"]: r["weight"] for r in strength.common_weights(data, 0.05).collect()} == {"a": 0.0, "b": 0.0}
